@@ -7,7 +7,20 @@ from pyspark.sql import functions as F
 
 from visitlake import functions as fx
 from visitlake.operators.quality import failed_values
-from visitlake.plans.tables import SEARCH_RAW, VISIT_RAW, read_table, searches, visits
+from visitlake.plans.tables import (
+    CLEAN_CTES,
+    SEARCH_RAW,
+    VISIT_RAW,
+    _bool_sql,
+    _int_sql,
+    _search_time_sql,
+    _visit_time_sql,
+    clean_searches_sql,
+    clean_visits_sql,
+    read_table,
+    searches,
+    visits,
+)
 from visitlake.session import work_dir
 from visitlake.sources.sinks import write_by_date
 
@@ -126,3 +139,77 @@ def curated_zone_write(spark: SparkSession, tables: str) -> DataFrame:
     root = work_dir(spark, "curated")
     write_curated(spark, tables, root)
     return curated_counts(spark, root)
+
+
+# Reference SQL (DuckDB) of the jobs above, over tables registered under their names.
+
+CLEAN_VISITS_SQL = clean_visits_sql()
+
+CLEAN_SEARCHES_SQL = clean_searches_sql()
+
+FILL_MISSING_VISITOR_ID_SQL = """
+SELECT 'visitors' AS feed, source_file, coalesce(visitor_id, 'na') AS visitor_id, visitor_id IS NULL AS missing FROM visit_raw
+UNION ALL
+SELECT 'searches', source_file, coalesce(visitor_id, 'na'), visitor_id IS NULL FROM search_raw
+"""
+
+NORMALIZE_VISITOR_ID_SQL = """
+WITH ids AS (
+  SELECT visitor_id AS raw, 1 AS v, 0 AS s FROM visit_raw
+  UNION ALL SELECT visitor_id, 0, 1 FROM search_raw)
+SELECT coalesce(trim(raw, ' '), 'na') AS visitor_id,
+       CAST(sum(v) AS BIGINT) AS visit_rows, CAST(sum(s) AS BIGINT) AS search_rows,
+       CAST(count(DISTINCT raw) + max(CASE WHEN raw IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS forms
+FROM ids GROUP BY 1
+"""
+
+PARSE_INT_FIELDS_SQL = f"""
+SELECT field, raw, {_int_sql('raw')} AS value, count(*) AS rows FROM (
+  SELECT 'hits_avg' AS field, hits_avg AS raw FROM visit_raw
+  UNION ALL SELECT 'visits', visits FROM visit_raw)
+GROUP BY field, raw
+"""
+
+PARSE_LOGGED_IN_SQL = f"""
+SELECT logged_in AS raw, {_bool_sql('logged_in')} AS value, count(*) AS rows FROM visit_raw GROUP BY logged_in
+"""
+
+REPAIR_TWO_DIGIT_YEAR_SQL = """
+SELECT source_file, visit_start AS raw,
+       CASE WHEN length(split_part(visit_start, '-', 1)) = 2 THEN '20' || visit_start ELSE visit_start END AS repaired
+FROM visit_raw WHERE visit_start IS NOT NULL
+"""
+
+PARSE_VISIT_TIME_SQL = f"""
+SELECT source_file, raw, visit_start, CAST(visit_start AS DATE) AS date FROM (
+  SELECT source_file, visit_start AS raw, {_visit_time_sql('visit_start')} AS visit_start FROM visit_raw)
+"""
+
+PARSE_SEARCH_TIME_SQL = f"""
+SELECT source_file, raw, date_time, CAST(date_time AS DATE) AS date FROM (
+  SELECT source_file, date_time AS raw, {_search_time_sql('date_time')} AS date_time FROM search_raw)
+"""
+
+UNPARSEABLE_VALUES_AUDIT_SQL = f"""
+SELECT 'visitors' AS feed, 'hits_avg' AS field, count(hits_avg) AS present,
+       count(*) FILTER (WHERE hits_avg IS NOT NULL AND {_int_sql('hits_avg')} IS NULL) AS failed FROM visit_raw
+UNION ALL
+SELECT 'visitors', 'visits', count(visits),
+       count(*) FILTER (WHERE visits IS NOT NULL AND {_int_sql('visits')} IS NULL) FROM visit_raw
+UNION ALL
+SELECT 'visitors', 'logged_in', count(logged_in),
+       count(*) FILTER (WHERE logged_in IS NOT NULL AND {_bool_sql('logged_in')} IS NULL) FROM visit_raw
+UNION ALL
+SELECT 'visitors', 'visit_start', count(visit_start),
+       count(*) FILTER (WHERE visit_start IS NOT NULL AND {_visit_time_sql('visit_start')} IS NULL) FROM visit_raw
+UNION ALL
+SELECT 'searches', 'date_time', count(date_time),
+       count(*) FILTER (WHERE date_time IS NOT NULL AND {_search_time_sql('date_time')} IS NULL) FROM search_raw
+"""
+
+CURATED_ZONE_WRITE_SQL = f"""
+WITH {CLEAN_CTES}
+SELECT 'visitors' AS feed, date, count(*) AS rows FROM clean_visits GROUP BY date
+UNION ALL
+SELECT 'searches', date, count(*) FROM clean_searches GROUP BY date
+"""

@@ -14,7 +14,9 @@ from visitlake.plans.tables import (
     LANDING_LINES,
     SEARCH_RAW,
     VISIT_RAW,
+    CLEAN_CTES,
     blank_line,
+    decoded_lines_sql,
     raw_file_names,
     read_table,
     searches,
@@ -172,3 +174,117 @@ def redropped_files(spark: SparkSession, tables: str) -> DataFrame:
 def late_arriving_rows(spark: SparkSession, tables: str) -> DataFrame:
     """Per stamped raw file: rows, and rows dated more than a day before the stamp."""
     return late_rows(visits(spark, tables), "visitors").unionByName(late_rows(searches(spark, tables), "searches"))
+
+
+# Reference SQL (DuckDB) of the jobs above, over tables registered under their names.
+
+_BATCH = "split_part(string_split({c}, '-')[-1], '.', 1)"
+_KNOWN = """known AS (
+  SELECT folder, file_name FROM landing_files
+  UNION SELECT 'visitors', source_file FROM visit_raw
+  UNION SELECT 'searches', source_file FROM search_raw)"""
+_RAW_FILES = """raw_files AS (
+  SELECT DISTINCT 'visitors' AS feed, source_file FROM visit_raw
+  UNION SELECT DISTINCT 'searches', source_file FROM search_raw)"""
+
+LANDING_FILE_FILTER_SQL = """
+SELECT folder, file_name, modified_at, size_bytes FROM landing_files WHERE file_name LIKE '%.json%'
+"""
+
+FILE_BATCH_STAMP_SQL = f"""
+WITH {_KNOWN} SELECT folder, file_name, {_BATCH.format(c='file_name')} AS batch FROM known
+"""
+
+FILE_SOURCE_STEM_SQL = f"""
+WITH {_KNOWN} SELECT folder, file_name, split_part(file_name, '.', 1) AS source_stem FROM known
+"""
+
+NEW_LANDING_FILES_SQL = f"""
+WITH {_RAW_FILES},
+cand AS (
+  SELECT folder, file_name, {_BATCH.format(c='file_name')} AS batch, split_part(file_name, '.', 1) AS source_stem
+  FROM landing_files WHERE file_name LIKE '%.json%')
+SELECT * FROM cand c WHERE NOT EXISTS (
+  SELECT 1 FROM raw_files r WHERE r.feed = c.folder
+    AND {_BATCH.format(c='r.source_file')} = c.batch AND split_part(r.source_file, '.', 1) = c.source_stem)
+"""
+
+MODIFIED_SINCE_FILES_SQL = """
+SELECT folder, file_name, modified_at FROM landing_files
+WHERE file_name LIKE '%.json%' AND modified_at > TIMESTAMPTZ '2024-04-27 00:00:00+00'
+"""
+
+PARSE_LANDING_LINES_SQL = decoded_lines_sql()
+
+QUARANTINE_CORRUPT_LINES_SQL = f"""
+SELECT 'visitors' AS feed, source_file, CAST(NULL AS INTEGER) AS line_no, _corrupt_record AS text
+FROM visit_raw WHERE _corrupt_record IS NOT NULL
+UNION ALL
+SELECT 'searches', source_file, NULL, _corrupt_record FROM search_raw WHERE _corrupt_record IS NOT NULL
+UNION ALL
+SELECT folder, file_name, line_no, _corrupt_record
+FROM ({decoded_lines_sql("AND file_name LIKE '%.json%'")}) WHERE _corrupt_record IS NOT NULL
+"""
+
+LANDING_SCHEMA_DRIFT_SQL = """
+WITH objects AS (
+  SELECT folder, file_name, line_no, line FROM landing_lines
+  WHERE file_name LIKE '%.json%' AND NOT regexp_full_match(line, '\\s*')
+    AND CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END),
+pairs AS (
+  SELECT folder, file_name, line_no, line, unnest(json_keys(line)) AS field FROM objects),
+kinds AS (
+  SELECT folder, file_name, field,
+         CASE json_type(line, '$."' || field || '"')
+           WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
+           WHEN 'ARRAY' THEN 'array' WHEN 'OBJECT' THEN 'object' ELSE 'number' END AS kind
+  FROM pairs),
+present AS (SELECT folder, file_name, field, kind, count(*) AS lines FROM kinds GROUP BY ALL),
+fields AS (SELECT DISTINCT folder, field FROM present),
+per_file AS (SELECT folder, file_name, count(*) AS n FROM objects GROUP BY ALL),
+seen AS (SELECT folder, file_name, field, sum(lines) AS s FROM present GROUP BY ALL)
+SELECT * FROM present
+UNION ALL
+SELECT p.folder, p.file_name, f.field, 'absent', CAST(p.n - coalesce(s.s, 0) AS BIGINT)
+FROM per_file p JOIN fields f USING (folder)
+LEFT JOIN seen s ON s.folder = p.folder AND s.file_name = p.file_name AND s.field = f.field
+WHERE p.n - coalesce(s.s, 0) > 0
+"""
+
+RAW_ROW_COUNTS_SQL = """
+SELECT 'visitors' AS feed, source_file, count(*) AS rows, count(_corrupt_record) AS corrupt FROM visit_raw GROUP BY source_file
+UNION ALL
+SELECT 'searches', source_file, count(*), count(_corrupt_record) FROM search_raw GROUP BY source_file
+"""
+
+DUPLICATE_RAW_ROWS_SQL = """
+SELECT 'visitors' AS feed, source_file, CAST(sum(n) AS BIGINT) AS rows, CAST(sum(n - 1) AS BIGINT) AS copies
+FROM (SELECT *, count(*) AS n FROM visit_raw GROUP BY ALL) GROUP BY source_file HAVING sum(n - 1) > 0
+UNION ALL
+SELECT 'searches', source_file, CAST(sum(n) AS BIGINT), CAST(sum(n - 1) AS BIGINT)
+FROM (SELECT *, count(*) AS n FROM search_raw GROUP BY ALL) GROUP BY source_file HAVING sum(n - 1) > 0
+"""
+
+REDROPPED_FILES_SQL = """
+WITH raw AS (
+  SELECT 'visitors' AS folder, source_file AS file_name, count(*) AS raw_rows FROM visit_raw GROUP BY 2
+  UNION ALL SELECT 'searches', source_file, count(*) FROM search_raw GROUP BY 2),
+lines AS (SELECT folder, file_name, count(*) AS lines FROM landing_lines WHERE line <> '' GROUP BY ALL)
+SELECT f.folder, f.file_name, r.raw_rows, coalesce(l.lines, 0) AS lines
+FROM landing_files f JOIN raw r USING (folder, file_name) LEFT JOIN lines l USING (folder, file_name)
+WHERE f.file_name LIKE '%.json%'
+"""
+
+LATE_ARRIVING_ROWS_SQL = f"""
+WITH {CLEAN_CTES},
+rows AS (
+  SELECT 'visitors' AS feed, source_file, date FROM clean_visits
+  UNION ALL SELECT 'searches', source_file, date FROM clean_searches),
+stamped AS (
+  SELECT *, CASE WHEN regexp_full_match({_BATCH.format(c='source_file')}, '[0-9]{{8}}')
+                 THEN CAST(try_strptime({_BATCH.format(c='source_file')}, '%Y%m%d') AS DATE) END AS stamp_date
+  FROM rows)
+SELECT feed, source_file, stamp_date, count(*) AS rows,
+       count(*) FILTER (WHERE date < stamp_date - INTERVAL 1 DAY) AS late
+FROM stamped WHERE stamp_date IS NOT NULL GROUP BY ALL
+"""

@@ -17,8 +17,23 @@ from visitlake.operators.attribution import attribute_searches, searches_by_loca
 from visitlake.operators.clean import clean_searches, clean_visits
 from visitlake.operators.latest import daily_max_time, latest_per_group
 from visitlake.operators.quality import approx_hot_keys, count_rows, hot_keys
-from visitlake.plans.star import build_star
-from visitlake.plans.tables import SEARCH_RAW, VISIT_RAW, raw_with_pending, read_table, searches, visits
+from visitlake.plans.star import STAR_CTES, build_star
+from visitlake.plans.tables import (
+    CLEAN_CTES,
+    LATEST_CTE,
+    LATEST_ONE_CTE,
+    PENDING_CTES,
+    REPORT_SELECT,
+    SEARCH_RAW,
+    VISIT_RAW,
+    clean_searches_sql,
+    clean_visits_sql,
+    latest_select,
+    raw_with_pending,
+    read_table,
+    searches,
+    visits,
+)
 from visitlake.session import work_dir
 from visitlake.sources.sinks import read_report_csv, write_report_csv
 
@@ -213,3 +228,114 @@ def affected_report_dates(spark: SparkSession, tables: str) -> DataFrame:
     cv = clean_visits(raw_with_pending(spark, tables, "visitors"))
     cs = clean_searches(raw_with_pending(spark, tables, "searches"))
     return changed_dates(before, report_by_natural_keys(cv, cs))
+
+
+# Reference SQL (DuckDB) of the jobs above, over tables registered under their names.
+
+DAILY_SEARCH_REPORT_SQL = f"WITH {CLEAN_CTES}, {LATEST_CTE} {REPORT_SELECT}"
+
+DAILY_SEARCH_REPORT_ONE_TIE_SQL = f"WITH {CLEAN_CTES}, {LATEST_ONE_CTE} {REPORT_SELECT}"
+
+SEARCHES_BY_LOCATION_BY_DATE_SQL = DAILY_SEARCH_REPORT_SQL
+
+REPORT_CSV_EXPORT_SQL = DAILY_SEARCH_REPORT_SQL
+
+LATEST_VISIT_PER_DAY_SQL = f"WITH {CLEAN_CTES}, {LATEST_CTE} SELECT * FROM latest"
+
+DAILY_MAX_VISIT_TIME_SQL = f"""
+WITH {CLEAN_CTES}
+SELECT visitor_id, date, max(visit_start) AS visit_start FROM clean_visits
+WHERE visit_start IS NOT NULL GROUP BY visitor_id, date
+"""
+
+LATEST_VISIT_JOIN_BACK_SQL = f"""
+WITH {STAR_CTES}
+SELECT visitorkey, visit_start AS date_time, datekey, country, region FROM (
+  SELECT *, rank() OVER (PARTITION BY visitorkey, datekey ORDER BY visit_start DESC) AS r
+  FROM visit_fact WHERE visit_start IS NOT NULL) WHERE r = 1
+"""
+
+ATTRIBUTED_SEARCHES_SQL = f"""
+WITH {CLEAN_CTES}, {LATEST_CTE}
+SELECT s.request_id, s.visitor_id, s.date_time, s.date, l.country, l.region
+FROM clean_searches s LEFT JOIN latest l ON s.visitor_id = l.visitor_id AND s.date = l.date
+"""
+
+REPORT_FOR_DATES_SQL = f"""
+WITH {CLEAN_CTES}, {LATEST_CTE}, report AS ({REPORT_SELECT})
+SELECT * FROM report WHERE date IN (DATE '2024-03-05', DATE '2024-03-15', DATE '2024-03-31', DATE '2024-04-12', DATE '2024-04-27')
+"""
+
+UNATTRIBUTED_SEARCHES_BY_DAY_SQL = f"""
+WITH {CLEAN_CTES},
+seen AS (SELECT DISTINCT visitor_id, date FROM clean_visits WHERE visit_start IS NOT NULL)
+SELECT s.date, count(*) AS searches, count(*) FILTER (WHERE v.visitor_id IS NULL) AS unattributed
+FROM clean_searches s LEFT JOIN seen v ON s.visitor_id = v.visitor_id AND s.date = v.date
+GROUP BY s.date
+"""
+
+TIED_LATEST_VISITS_SQL = f"""
+WITH {CLEAN_CTES}, {LATEST_CTE},
+tied AS (
+  SELECT visitor_id, date, count(*) AS ties, count(DISTINCT {{'c': country, 'r': region}}) AS places
+  FROM latest GROUP BY visitor_id, date HAVING count(*) >= 2),
+per_key AS (SELECT visitor_id, date, count(*) AS searches FROM clean_searches GROUP BY visitor_id, date)
+SELECT t.visitor_id, t.date, t.ties, t.places, coalesce(p.searches, 0) AS searches
+FROM tied t LEFT JOIN per_key p ON t.visitor_id = p.visitor_id AND t.date = p.date
+"""
+
+REPORT_CONTROL_TOTALS_SQL = f"""
+WITH {CLEAN_CTES},
+{LATEST_CTE},
+report AS ({REPORT_SELECT}),
+one_latest AS ({latest_select('one')}),
+one_report AS (
+  SELECT s.date, l.country, l.region, count(*) AS count
+  FROM clean_searches s LEFT JOIN one_latest l ON s.visitor_id = l.visitor_id AND s.date = l.date
+  GROUP BY s.date, l.country, l.region)
+SELECT (SELECT count(*) FROM visit_raw) AS visit_rows,
+       (SELECT count(*) FROM search_raw) AS search_rows,
+       (SELECT count(*) FROM (SELECT visitor_id FROM clean_visits UNION SELECT visitor_id FROM clean_searches)) AS visitor_members,
+       (SELECT count(*) FROM (SELECT date FROM clean_visits UNION SELECT date FROM clean_searches) WHERE date IS NOT NULL) AS date_members,
+       (SELECT count(*) FROM report) AS report_rows,
+       (SELECT CAST(sum(count) AS BIGINT) FROM report) AS report_sum,
+       (SELECT CAST(sum(count) AS BIGINT) FROM one_report) AS one_tie_sum,
+       (SELECT CAST(coalesce(sum(count), 0) AS BIGINT) FROM report WHERE country IS NULL AND region IS NULL) AS unlocated
+"""
+
+HOT_VISITOR_KEYS_SQL = f"""
+WITH {CLEAN_CTES}
+SELECT visitor_id, count(*) AS searches, count(*) / (SELECT count(*) FROM clean_searches) AS share
+FROM clean_searches GROUP BY visitor_id
+HAVING count(*) / (SELECT count(*) FROM clean_searches) >= 0.01
+"""
+
+VISITOR_DAILY_ACTIVITY_SQL = f"""
+WITH {CLEAN_CTES}, {LATEST_ONE_CTE},
+v AS (SELECT visitor_id, date, count(*) AS visits FROM clean_visits WHERE date IS NOT NULL GROUP BY ALL),
+s AS (SELECT visitor_id, date, count(*) AS searches FROM clean_searches WHERE date IS NOT NULL GROUP BY ALL),
+k AS (SELECT visitor_id, date FROM v UNION SELECT visitor_id, date FROM s)
+SELECT k.visitor_id, k.date, coalesce(v.visits, 0) AS visits, coalesce(s.searches, 0) AS searches, l.country, l.region
+FROM k LEFT JOIN v USING (visitor_id, date) LEFT JOIN s USING (visitor_id, date)
+LEFT JOIN latest l USING (visitor_id, date)
+"""
+
+_AFTER_CTES = f"""{PENDING_CTES},
+after_visits AS ({clean_visits_sql("all_visits")}),
+after_searches AS ({clean_searches_sql("all_searches")}),
+after_latest AS ({latest_select('all', 'after_visits')}),
+after_report AS (
+  SELECT s.date, l.country, l.region, count(*) AS count
+  FROM after_searches s LEFT JOIN after_latest l ON s.visitor_id = l.visitor_id AND s.date = l.date
+  GROUP BY s.date, l.country, l.region)"""
+
+AFFECTED_REPORT_DATES_SQL = f"""
+WITH {CLEAN_CTES}, {LATEST_CTE}, before_report AS ({REPORT_SELECT}), {_AFTER_CTES},
+both_rows AS (
+  SELECT coalesce(b.date, a.date) AS date, b.count AS b, a.count AS a
+  FROM before_report b FULL OUTER JOIN after_report a
+    ON b.date IS NOT DISTINCT FROM a.date AND b.country IS NOT DISTINCT FROM a.country
+   AND b.region IS NOT DISTINCT FROM a.region)
+SELECT date, CAST(coalesce(sum(b), 0) AS BIGINT) AS before_sum, CAST(coalesce(sum(a), 0) AS BIGINT) AS after_sum
+FROM both_rows GROUP BY date HAVING bool_or(b IS DISTINCT FROM a)
+"""

@@ -14,7 +14,16 @@ from pyspark.sql import functions as F
 
 from visitlake.operators.dimensions import attach_key, build_dimension, extend_dimension, max_key, number_in_order
 from visitlake.operators.quality import assert_reconciled, reconcile
-from visitlake.plans.tables import DATE_KEYS, SEARCH_RAW, VISIT_RAW, VISITOR_KEYS, read_table, searches, visits
+from visitlake.plans.tables import (
+    CLEAN_CTES,
+    DATE_KEYS,
+    SEARCH_RAW,
+    VISIT_RAW,
+    VISITOR_KEYS,
+    read_table,
+    searches,
+    visits,
+)
 from visitlake.operators.clean import clean_searches, clean_visits
 from visitlake.session import work_dir
 from visitlake.sources.sinks import write_range_layout, write_table
@@ -173,3 +182,112 @@ def reconcile_fact_counts(spark: SparkSession, tables: str) -> DataFrame:
     v = reconcile("visitors", raw=visit_raw, clean=cv, fact=star.visit_fact)
     s = reconcile("searches", raw=search_raw, clean=cs, fact=star.search_fact)
     return assert_reconciled(v.unionByName(s))
+
+
+# Reference SQL (DuckDB) of the jobs above, over tables registered under their names.
+
+_MEMBERS = """
+visitor_members AS (
+  SELECT visitor_id, min(t) AS t FROM (
+    SELECT visitor_id, 0 AS t FROM clean_visits UNION ALL SELECT visitor_id, 1 FROM clean_searches)
+  GROUP BY visitor_id),
+date_members AS (
+  SELECT date, min(t) AS t FROM (
+    SELECT date, 0 AS t FROM clean_visits UNION ALL SELECT date, 1 FROM clean_searches)
+  WHERE date IS NOT NULL GROUP BY date),
+visitor_dim AS (
+  SELECT visitor_id, row_number() OVER (ORDER BY t, visitor_id) AS visitorkey FROM visitor_members),
+date_dim AS (
+  SELECT date, row_number() OVER (ORDER BY t, date) AS datekey FROM date_members)"""
+
+# Star-schema CTEs: cleaned feeds, both dimensions and both keyed facts.
+STAR_CTES = f"""{CLEAN_CTES}, {_MEMBERS},
+visit_fact AS (
+  SELECT v.*, k.visitorkey, d.datekey FROM clean_visits v
+  LEFT JOIN visitor_dim k USING (visitor_id) LEFT JOIN date_dim d ON v.date = d.date),
+search_fact AS (
+  SELECT s.*, k.visitorkey, d.datekey FROM clean_searches s
+  LEFT JOIN visitor_dim k USING (visitor_id) LEFT JOIN date_dim d ON s.date = d.date)"""
+
+DENSE_VISITOR_KEYS_SQL = f"""
+WITH {CLEAN_CTES}
+SELECT visitor_id, row_number() OVER (ORDER BY visitor_id) AS visitorkey
+FROM (SELECT DISTINCT visitor_id FROM clean_visits)
+"""
+
+VISITOR_DIMENSION_SQL = f"WITH {CLEAN_CTES}, {_MEMBERS} SELECT visitor_id, visitorkey FROM visitor_dim"
+
+PERIOD_DIMENSION_SQL = f"WITH {CLEAN_CTES}, {_MEMBERS} SELECT date, datekey FROM date_dim"
+
+EXTEND_VISITOR_KEYS_SQL = f"""
+WITH {CLEAN_CTES}, {_MEMBERS},
+candidates AS (SELECT * FROM visitor_members m WHERE NOT EXISTS (
+  SELECT 1 FROM visitor_keys k WHERE k.visitor_id = m.visitor_id))
+SELECT visitor_id, CAST(visitorkey AS BIGINT) AS visitorkey, false AS is_new FROM visitor_keys
+UNION ALL
+SELECT visitor_id,
+       (SELECT coalesce(max(visitorkey), 0) FROM visitor_keys) + row_number() OVER (ORDER BY t, visitor_id),
+       true
+FROM candidates
+"""
+
+EXTEND_DATE_KEYS_SQL = f"""
+WITH {CLEAN_CTES}, {_MEMBERS},
+candidates AS (SELECT * FROM date_members m WHERE NOT EXISTS (
+  SELECT 1 FROM date_keys k WHERE k.date = m.date))
+SELECT date, CAST(datekey AS BIGINT) AS datekey, false AS is_new FROM date_keys
+UNION ALL
+SELECT date, (SELECT coalesce(max(datekey), 0) FROM date_keys) + row_number() OVER (ORDER BY t, date), true
+FROM candidates
+"""
+
+SEARCH_ONLY_VISITORS_SQL = f"""
+WITH {CLEAN_CTES}
+SELECT visitor_id, count(*) AS searches FROM clean_searches s
+WHERE NOT EXISTS (SELECT 1 FROM clean_visits v WHERE v.visitor_id = s.visitor_id)
+GROUP BY visitor_id
+"""
+
+SEARCH_ONLY_DAYS_SQL = f"""
+WITH {CLEAN_CTES}
+SELECT date, count(*) AS searches FROM clean_searches s
+WHERE date IS NOT NULL AND NOT EXISTS (SELECT 1 FROM clean_visits v WHERE v.date = s.date)
+GROUP BY date
+"""
+
+VISIT_FACT_SQL = f"WITH {STAR_CTES} SELECT * FROM visit_fact"
+
+SEARCH_FACT_SQL = f"WITH {STAR_CTES} SELECT * FROM search_fact"
+
+LOCATION_DIMENSION_SQL = """
+SELECT country, region,
+       row_number() OVER (ORDER BY country ASC NULLS FIRST, region ASC NULLS FIRST) AS locationkey, visits
+FROM (SELECT country, region, count(*) AS visits FROM visit_raw GROUP BY country, region)
+"""
+
+DIMENSION_RANGE_LAYOUT_SQL = VISITOR_DIMENSION_SQL
+
+MAX_DIMENSION_KEY_SQL = """
+SELECT 'visitor' AS dimension, CAST(coalesce(max(visitorkey), 0) AS BIGINT) AS max_key FROM visitor_keys
+UNION ALL
+SELECT 'date', CAST(coalesce(max(datekey), 0) AS BIGINT) FROM date_keys
+"""
+
+BUILD_STAR_SCHEMA_SQL = f"""
+WITH {STAR_CTES}
+SELECT 'visitors' AS feed, (SELECT count(*) FROM visit_raw) AS raw_rows, (SELECT count(*) FROM visit_fact) AS fact_rows,
+       (SELECT count(*) FROM visit_raw) = (SELECT count(*) FROM visit_fact) AS ok
+UNION ALL
+SELECT 'searches', (SELECT count(*) FROM search_raw), (SELECT count(*) FROM search_fact),
+       (SELECT count(*) FROM search_raw) = (SELECT count(*) FROM search_fact)
+"""
+
+RECONCILE_FACT_COUNTS_SQL = f"""
+WITH {STAR_CTES},
+c AS (
+  SELECT 'visitors' AS feed, (SELECT count(*) FROM visit_raw) AS raw_rows, (SELECT count(*) FROM clean_visits) AS clean_rows,
+         (SELECT count(*) FROM visit_fact) AS fact_rows
+  UNION ALL
+  SELECT 'searches', (SELECT count(*) FROM search_raw), (SELECT count(*) FROM clean_searches), (SELECT count(*) FROM search_fact))
+SELECT feed, raw_rows, clean_rows, fact_rows, raw_rows = clean_rows AND clean_rows = fact_rows AS ok FROM c
+"""

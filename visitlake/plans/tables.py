@@ -83,3 +83,133 @@ def all_raw(spark: SparkSession, tables: str) -> DataFrame:
     v = to_raw_rows(read_table(spark, tables, VISIT_RAW), "visitors")
     s = to_raw_rows(read_table(spark, tables, SEARCH_RAW), "searches")
     return v.unionByName(s).select(*RAW_COLUMNS)
+
+
+# Reference SQL (DuckDB) stating the cleaning rules, used by tests of the jobs.
+
+
+def _int_sql(c: str) -> str:
+    t = f"trim({c}, ' ')"
+    sign = f"regexp_extract({t}, '^([+-]?)', 1)"
+    digits = f"regexp_extract({t}, '^[+-]?([0-9]*)', 1)"
+    return (
+        f"CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+([.][0-9]+)?|[.][0-9]+)') "
+        f"THEN TRY_CAST({sign} || CASE WHEN {digits} = '' THEN '0' ELSE {digits} END AS INTEGER) END"
+    )
+
+
+def _bool_sql(c: str) -> str:
+    t = f"lower(trim({c}, ' '))"
+    return f"CASE WHEN {t} IN ('t', 'true', 'y', 'yes', '1') THEN true WHEN {t} IN ('f', 'false', 'n', 'no', '0') THEN false END"
+
+
+def _visit_time_sql(c: str) -> str:
+    r = f"(CASE WHEN length(split_part({c}, '-', 1)) = 2 THEN '20' || {c} ELSE {c} END)"
+    return (
+        f"CASE WHEN regexp_full_match({r}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
+        f"THEN try_strptime({r}, '%Y-%m-%d %H:%M:%S') END"
+    )
+
+
+def _search_time_sql(c: str) -> str:
+    return (
+        f"CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}[.][0-9]{{3}}Z') "
+        f"THEN try_strptime({c}, '%Y-%m-%dT%H:%M:%S.%gZ') END"
+    )
+
+
+def clean_visits_sql(source: str = "visit_raw") -> str:
+    """SELECT of the cleaned visits over a raw visits relation."""
+    return f"""
+    SELECT source_file, visitor_id, visit_start, country, region, hits_avg, logged_in, visits, device,
+           _corrupt_record, CAST(visit_start AS DATE) AS date
+    FROM (
+      SELECT source_file,
+             coalesce(trim(visitor_id, ' '), 'na') AS visitor_id,
+             {_visit_time_sql('visit_start')} AS visit_start,
+             country, region,
+             {_int_sql('hits_avg')} AS hits_avg,
+             {_bool_sql('logged_in')} AS logged_in,
+             {_int_sql('visits')} AS visits,
+             device, _corrupt_record
+      FROM {source}
+    )"""
+
+
+def clean_searches_sql(source: str = "search_raw") -> str:
+    """SELECT of the cleaned searches over a raw searches relation."""
+    return f"""
+    SELECT source_file, request_id, visitor_id, date_time, session_id, query, page, _corrupt_record,
+           CAST(date_time AS DATE) AS date
+    FROM (
+      SELECT source_file, request_id,
+             coalesce(trim(visitor_id, ' '), 'na') AS visitor_id,
+             {_search_time_sql('date_time')} AS date_time,
+             session_id, query, page, _corrupt_record
+      FROM {source}
+    )"""
+
+
+# Cleaned feeds as common table expressions, for queries over both.
+CLEAN_CTES = f"clean_visits AS ({clean_visits_sql()}), clean_searches AS ({clean_searches_sql()})"
+
+def latest_select(ties: str = "all", source: str = "clean_visits") -> str:
+    """SELECT of the latest visits per visitor and day; ``ties`` is ``all`` or ``one``."""
+    if ties == "all":
+        rank = "rank() OVER (PARTITION BY visitor_id, date ORDER BY visit_start DESC)"
+    else:
+        rank = (
+            "row_number() OVER (PARTITION BY visitor_id, date "
+            "ORDER BY visit_start DESC, country ASC NULLS LAST, region ASC NULLS LAST)"
+        )
+    return f"""SELECT visitor_id, date, visit_start, country, region FROM (
+    SELECT *, {rank} AS r FROM {source} WHERE visit_start IS NOT NULL) WHERE r = 1"""
+
+
+# Every latest visit per visitor and day, ties kept (over clean_visits).
+LATEST_CTE = f"latest AS ({latest_select('all')})"
+
+# One latest visit per visitor and day: smallest country, then region, NULLs last.
+LATEST_ONE_CTE = f"latest AS ({latest_select('one')})"
+
+# The report over clean_searches and latest.
+REPORT_SELECT = """SELECT s.date, l.country, l.region, count(*) AS count
+FROM clean_searches s LEFT JOIN latest l ON s.visitor_id = l.visitor_id AND s.date = l.date
+GROUP BY s.date, l.country, l.region"""
+
+_LINE_FIELD_SQL = ",\n  ".join(
+    f"CASE WHEN is_object THEN json_extract_string(line, '$.{f}') END AS {f}"
+    for f in ("visitor_id", "visit_start", "country", "region", "hits_avg", "logged_in", "visits", "device",
+              "request_id", "date_time", "session_id", "query", "page")
+)
+
+
+
+def decoded_lines_sql(extra_where: str = "") -> str:
+    """Decoded non-empty landing lines (fields as text, corrupt text for non-objects)."""
+    return f"""SELECT folder, file_name, line_no,
+  {_LINE_FIELD_SQL},
+  CASE WHEN NOT is_object THEN line END AS _corrupt_record
+FROM (SELECT *, CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END AS is_object
+      FROM landing_lines WHERE line <> '' {extra_where})"""
+
+
+# Raw rows of both feeds plus the rows that ingesting the pending feed files would add.
+PENDING_CTES = f"""pending AS ({decoded_lines_sql("AND NOT regexp_full_match(line, '\\s*')")}),
+taken AS (
+  SELECT DISTINCT folder, file_name FROM landing_files
+  WHERE file_name LIKE '%.json%'
+    AND NOT (folder = 'visitors' AND file_name IN (SELECT source_file FROM visit_raw))
+    AND NOT (folder = 'searches' AND file_name IN (SELECT source_file FROM search_raw))),
+new_rows AS (SELECT p.* FROM pending p JOIN taken t USING (folder, file_name)),
+all_visits AS (
+  SELECT source_file, visitor_id, visit_start, country, region, hits_avg, logged_in, visits, device, _corrupt_record
+  FROM visit_raw
+  UNION ALL
+  SELECT file_name, visitor_id, visit_start, country, region, hits_avg, logged_in, visits, device, _corrupt_record
+  FROM new_rows WHERE folder = 'visitors'),
+all_searches AS (
+  SELECT source_file, request_id, visitor_id, date_time, session_id, query, page, _corrupt_record FROM search_raw
+  UNION ALL
+  SELECT file_name, request_id, visitor_id, date_time, session_id, query, page, _corrupt_record
+  FROM new_rows WHERE folder = 'searches')"""

@@ -47,7 +47,13 @@ def decode_line(line: Column, fields: tuple[str, ...] = LINE_FIELDS) -> Column:
 
 
 def parse_lines(lines: DataFrame, line_col: str = "line", fields: tuple[str, ...] = LINE_FIELDS) -> DataFrame:
-    """Decode every non-empty line; other columns of ``lines`` are kept in front."""
+    """Decode every non-empty line; other columns of ``lines`` are kept in front.
+
+    A line of only whitespace is no JSON object either, so its text becomes
+    the corrupt record like any other malformed line.
+    """
     keep = [c for c in lines.columns if c != line_col]
-    decoded = lines.where(F.col(line_col) != "").withColumn("_decoded", decode_line(F.col(line_col), fields))
-    return decoded.select(*keep, *[F.col(f"_decoded.{c}").alias(c) for c in (*fields, CORRUPT)])
+    line = F.col(line_col)
+    decoded = lines.where(line != "").withColumn("_decoded", decode_line(line, fields))
+    corrupt = F.coalesce(F.col(f"_decoded.{CORRUPT}"), F.when(line.rlike(r"^\s*$"), line))
+    return decoded.select(*keep, *[F.col(f"_decoded.{c}").alias(c) for c in fields], corrupt.alias(CORRUPT))
