@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitlake.operators.latest import VISITOR_DAY
+from visitlake.operators.latest import VISITOR_DAY, latest_per_group
 
 PLACE = ("country", "region")
+REPORT_COLUMNS = ("date", "country", "region", "count")
 
 
 def attribute_searches(
@@ -46,3 +47,9 @@ def searches_by_location(
     pairs = per_key.join(places, list(keys), "left")
     weighted = pairs.withColumn("_n", F.col("_searches") * F.coalesce(F.col("_ties"), F.lit(1)))
     return weighted.groupBy(F.col(day).alias("date"), *place).agg(F.sum("_n").cast("long").alias("count"))
+
+
+def daily_report(visits: DataFrame, searches: DataFrame, ties: str = "all") -> DataFrame:
+    """The daily search report over cleaned visits and searches, on (visitor_id, date)."""
+    latest = latest_per_group(visits, ties=ties)
+    return searches_by_location(searches, latest).select(*REPORT_COLUMNS)

@@ -13,11 +13,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitlake.operators.attribution import attribute_searches, searches_by_location
+from visitlake.operators.attribution import REPORT_COLUMNS, attribute_searches, daily_report, searches_by_location
 from visitlake.operators.clean import clean_searches, clean_visits
 from visitlake.operators.latest import daily_max_time, latest_per_group
 from visitlake.operators.quality import approx_hot_keys, count_rows, hot_keys
-from visitlake.plans.star import STAR_CTES, build_star
+from visitlake.operators.quality import assert_reconciled
+from visitlake.plans.star import STAR_CTES, build_star, star_counts
 from visitlake.plans.tables import (
     CLEAN_CTES,
     LATEST_CTE,
@@ -45,13 +46,11 @@ REPORT_DATES = (
     dt.date(2024, 4, 12),
     dt.date(2024, 4, 27),
 )
-REPORT_COLUMNS = ("date", "country", "region", "count")
 
 
 def report_by_natural_keys(cv: DataFrame, cs: DataFrame, ties: str = "all") -> DataFrame:
     """The report on (visitor_id, date), needing no dimension."""
-    latest = latest_per_group(cv, ties=ties)
-    return searches_by_location(cs, latest).select(*REPORT_COLUMNS)
+    return daily_report(cv, cs, ties)
 
 
 def report_by_surrogate_keys(visit_fact: DataFrame, search_fact: DataFrame, ties: str = "all") -> DataFrame:
@@ -62,11 +61,13 @@ def report_by_surrogate_keys(visit_fact: DataFrame, search_fact: DataFrame, ties
 
 
 def run_report(visit_raw: DataFrame, search_raw: DataFrame, out_dir: str) -> DataFrame:
-    """Build and store the star schema, then export the report as CSV under ``out_dir``.
+    """Build and store the star schema, check it, then export the report as CSV.
 
-    Returns the report computed from the stored facts.
+    The run stops with ``ReconciliationError`` when a fact lost or gained
+    rows.  Returns the report computed from the stored facts.
     """
     star = build_star(clean_visits(visit_raw), clean_searches(search_raw), f"{out_dir}/star")
+    assert_reconciled(star_counts(visit_raw, search_raw, star))
     report = report_by_surrogate_keys(star.visit_fact, star.search_fact)
     write_report_csv(report, f"{out_dir}/report")
     return report
