@@ -62,8 +62,9 @@ def key_fact(clean: DataFrame, visitors: DataFrame, dates: DataFrame) -> DataFra
 def build_star(cv: DataFrame, cs: DataFrame, out_dir: str | None = None) -> StarSchema:
     """Dimensions and facts of two cleaned feeds, stored under ``out_dir`` if given.
 
-    When stored, the visitor dimension is laid out in key ranges and the
-    facts are partitioned by day; what is returned reads the stored tables.
+    When stored, the visitor dimension is laid out in key ranges; what is
+    returned reads the stored tables.  Facts are stored unpartitioned: the
+    day-partitioned copy of the cleaned feeds is the curated zone's job.
     """
     spark = cv.sparkSession
     visitors = visitor_dimension_of(cv, cs)
@@ -75,7 +76,7 @@ def build_star(cv: DataFrame, cs: DataFrame, out_dir: str | None = None) -> Star
     visitors = spark.read.parquet(f"{out_dir}/visitor_dimension")
     dates = spark.read.parquet(f"{out_dir}/period_dimension")
     for name, clean in (("visit_fact", cv), ("search_fact", cs)):
-        key_fact(clean, visitors, dates).write.mode("overwrite").partitionBy("date").parquet(f"{out_dir}/{name}")
+        write_table(key_fact(clean, visitors, dates), f"{out_dir}/{name}")
     vf = spark.read.parquet(f"{out_dir}/visit_fact").select(*cv.columns, "visitorkey", "datekey")
     sf = spark.read.parquet(f"{out_dir}/search_fact").select(*cs.columns, "visitorkey", "datekey")
     return StarSchema(visitors, dates, vf, sf)
