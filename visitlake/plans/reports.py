@@ -210,6 +210,27 @@ def visitor_daily_activity(spark: SparkSession, tables: str) -> DataFrame:
     return both.join(place, keys, "left").select(*keys, "visits", "searches", "country", "region")
 
 
+def location_keyed_report(spark: SparkSession, tables: str) -> DataFrame:
+    """The daily report with each place replaced by its location-dimension key.
+
+    Places are looked up NULL-safely, so a visit place with a NULL region
+    finds its member.  A search with no latest visit that day has no place
+    and gets a NULL key, unless the visits hold an all-NULL place, which is a
+    member of its own.  The dimension has one row per observed place and is
+    shuffle-joined like any dimension that grows with the data.
+    """
+    from visitlake.plans.star import location_dimension
+
+    report = searches_by_location_by_date(spark, tables)
+    places = location_dimension(spark, tables).select(
+        F.col("country").alias("_c"), F.col("region").alias("_r"), "locationkey"
+    )
+    keyed = report.join(
+        places, F.col("country").eqNullSafe(F.col("_c")) & F.col("region").eqNullSafe(F.col("_r")), "left"
+    )
+    return keyed.select("date", "locationkey", "count")
+
+
 def changed_dates(before: DataFrame, after: DataFrame) -> DataFrame:
     """Days whose (country, region, count) rows differ between two reports, with both sums."""
     b = before.select("date", "country", "region", F.col("count").alias("_b"), F.lit(None).cast("long").alias("_a"))
@@ -321,6 +342,16 @@ FROM k LEFT JOIN v USING (visitor_id, date) LEFT JOIN s USING (visitor_id, date)
 LEFT JOIN latest l USING (visitor_id, date)
 """
 
+LOCATION_KEYED_REPORT_SQL = f"""
+WITH {CLEAN_CTES}, {LATEST_CTE}, report AS ({REPORT_SELECT}),
+places AS (
+  SELECT country, region,
+         row_number() OVER (ORDER BY country ASC NULLS FIRST, region ASC NULLS FIRST) AS locationkey
+  FROM (SELECT DISTINCT country, region FROM visit_raw))
+SELECT r.date, p.locationkey, r.count FROM report r
+LEFT JOIN places p ON r.country IS NOT DISTINCT FROM p.country AND r.region IS NOT DISTINCT FROM p.region
+"""
+
 _AFTER_CTES = f"""{PENDING_CTES},
 after_visits AS ({clean_visits_sql("all_visits")}),
 after_searches AS ({clean_searches_sql("all_searches")}),
