@@ -9,7 +9,8 @@ window would send every member to one task, so ``number_in_order`` instead
    ``monotonically_increasing_id`` (index in the upper bits, position in the
    lower 33 bits),
 3. freezes that numbering with a reliable checkpoint, so a retried task or a
-   second evaluation sees the same ranges,
+   second evaluation sees the same ranges (a single range is sorted whole and
+   needs no freezing),
 4. adds the running total of earlier range sizes, a table with one row per
    range that is broadcast (its size is the range count, a parameter).
 """
@@ -54,7 +55,7 @@ def number_in_order(
             "_pos": F.col("_mid").bitwiseAND((1 << _POSITION_BITS) - 1),
         }
     ).drop("_mid")
-    frozen = tagged.checkpoint(eager=True)
+    frozen = tagged if n == 1 else tagged.checkpoint(eager=True)
     sizes = frozen.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
