@@ -49,3 +49,15 @@ def test_extend_empty_starts_at_one(spark):
     searches = spark.createDataFrame([("a",)], "visitor_id string")
     got = {r.visitor_id: r.k for r in extend_dimension(existing, visits, searches, "visitor_id", "k").collect()}
     assert got == {"b": 1, "a": 2}
+
+
+def test_window_latest_equals_join_back(spark):
+    from visitlake.operators.latest import latest_by_join_back, latest_per_group
+
+    # Made-up visits: ties, exact repeats, a NULL time and a NULL place.
+    rows = [("1", "d1", 5, "esp", "co"), ("1", "d1", 5, "esp", "co"), ("1", "d1", 5, "fra", None),
+            ("1", "d1", 3, "ita", "rm"), ("2", "d1", None, "deu", "be"), ("2", "d2", 1, None, None)]
+    df = spark.createDataFrame(rows, "visitor_id string, date string, visit_start int, country string, region string")
+    a = sorted(tuple(r) for r in latest_per_group(df).collect())
+    b = sorted(tuple(r) for r in latest_by_join_back(df).collect())
+    assert a == b and len(a) == 4

@@ -37,3 +37,15 @@ def latest_per_group(
 def daily_max_time(df: DataFrame, group_cols: tuple[str, ...] = VISITOR_DAY, time_col: str = "visit_start") -> DataFrame:
     """Latest ``time_col`` per group, for groups with at least one non-NULL time."""
     return df.where(F.col(time_col).isNotNull()).groupBy(*group_cols).agg(F.max(time_col).alias(time_col))
+
+
+def latest_by_join_back(
+    df: DataFrame, group_cols: tuple[str, ...] = VISITOR_DAY, time_col: str = "visit_start"
+) -> DataFrame:
+    """Rows at the group's maximum time, found by aggregating and joining back.
+
+    Returns the same rows as ``latest_per_group(ties="all")`` but reads the
+    input twice; kept for callers that already hold the daily maxima.
+    """
+    maxima = daily_max_time(df, group_cols, time_col)
+    return df.join(maxima, [*group_cols, time_col], "inner").select(*df.columns)

@@ -57,6 +57,6 @@ def read_raw(spark: SparkSession, root: str, feed: str | None = None) -> DataFra
     return df.select(*RAW_COLUMNS)
 
 
-def ingested_files(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct ``(feed, source_file)`` already present in the raw zone."""
-    return read_raw(spark, root).select("feed", "source_file").distinct()
+def ingested_files(spark: SparkSession, root: str, feed: str | None = None) -> DataFrame:
+    """Distinct ``(feed, source_file)`` already present in the raw zone (partition columns only)."""
+    return read_raw(spark, root, feed).select("feed", "source_file").distinct()

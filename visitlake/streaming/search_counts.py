@@ -36,7 +36,7 @@ def start_daily_search_counts(
 ) -> StreamingQuery:
     """Count the searches of newly dropped files per day into ``counts_path``."""
     rows = stream_drop_folders(spark, drop_root, ("searches",), max_files_per_trigger=max_files_per_trigger)
-    fresh = rows.join(existing_files(spark, raw_root), ["feed", "source_file"], "left_anti")
+    fresh = rows.join(existing_files(spark, raw_root, "searches"), ["feed", "source_file"], "left_anti")
     counts = search_counts(clean_searches(fresh.select("source_file", *SEARCH_FIELDS, CORRUPT)))
 
     def store(batch: DataFrame, batch_id: int) -> None:
