@@ -124,8 +124,10 @@ def extend_dimension(
 def attach_key(fact: DataFrame, dim: DataFrame, key: str, key_name: str, small: bool = False) -> DataFrame:
     """Left-join a dimension key onto a fact; a NULL natural key gets a NULL key.
 
-    ``small`` broadcasts the dimension, for dimensions with a fixed bound such
-    as days.  Others are shuffle-joined and left to adaptive skew handling.
+    By default Spark chooses the join from measured sizes (a broadcast below
+    its threshold, a shuffle join with adaptive skew splitting beyond it).
+    ``small=True`` forces a broadcast and is only for dimensions whose size the
+    caller has bounded.
     """
     side = dim.select(key, key_name)
     return fact.join(F.broadcast(side) if small else side, key, "left")

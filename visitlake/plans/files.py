@@ -120,8 +120,8 @@ def landing_schema_drift(spark: SparkSession, tables: str) -> DataFrame:
     """Per feed file and field, how many lines hold each JSON value kind.
 
     A field a line lacks counts as ``absent``; the fields of a folder are the
-    keys found in any of its lines.  The per-folder field list is a handful
-    of names and is broadcast.
+    keys found in any of its lines, a short list that Spark broadcasts when
+    its measured size allows.
     """
     lines = feed_files(read_table(spark, tables, LANDING_LINES)).where(~blank_line())
     objects = lines.select("folder", "file_name", F.try_parse_json("line").alias("v")).where(
@@ -135,7 +135,7 @@ def landing_schema_drift(spark: SparkSession, tables: str) -> DataFrame:
     folder_fields = present.select("folder", "field").distinct()
     seen = present.groupBy("folder", "file_name", "field").agg(F.sum("lines").alias("_seen"))
     absent = (
-        per_file.join(F.broadcast(folder_fields), "folder")
+        per_file.join(folder_fields, "folder")
         .join(seen, ["folder", "file_name", "field"], "left")
         .select("folder", "file_name", "field", F.lit("absent").alias("kind"), (F.col("_lines") - F.coalesce("_seen", F.lit(0))).alias("lines"))
         .where("lines > 0")

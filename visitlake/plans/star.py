@@ -2,7 +2,10 @@
 
 The visitor dimension grows with the data, so it is numbered range by range
 and shuffle-joined onto the facts.  The period dimension holds one row per
-calendar day and is broadcast.
+calendar day; no broadcast is forced on it: read from storage its file size
+is known and Spark broadcasts it below ``spark.sql.autoBroadcastJoinThreshold``,
+and built in the same plan, adaptive execution switches to a broadcast at run
+time once its size is measured.  Beyond the threshold both stay shuffle joins.
 """
 
 from __future__ import annotations
@@ -55,7 +58,7 @@ def period_dimension_of(cv: DataFrame, cs: DataFrame) -> DataFrame:
 def key_fact(clean: DataFrame, visitors: DataFrame, dates: DataFrame) -> DataFrame:
     """A cleaned feed with ``visitorkey`` and ``datekey`` appended, rows unchanged."""
     keyed = attach_key(clean, visitors, "visitor_id", "visitorkey")
-    keyed = attach_key(keyed, dates, "date", "datekey", small=True)
+    keyed = attach_key(keyed, dates, "date", "datekey")
     return keyed.select(*clean.columns, "visitorkey", "datekey")
 
 
