@@ -35,8 +35,3 @@ def spark():
 def scratch():
     """A new scratch folder for one test."""
     return tempfile.mkdtemp(prefix="visitlake-test-")
-
-
-def data_dir(name: str) -> str:
-    """Folder of one set of given tables below TEST_DATA_DIR."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)

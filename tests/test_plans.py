@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import data_dir
+from datasets import data_dir
 
 from visitlake.operators.dimensions import attach_key
 from visitlake.plans import reports

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from compare import diff, duckdb_rows, spark_rows
-from conftest import data_dir
+from datasets import data_dir
 from visitlake.plans import cleaning, files, reports, star
 
 MODULES = (cleaning, files, reports, star)

@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 from visitlake.operators.attribution import REPORT_COLUMNS, attribute_searches, daily_report, searches_by_location
 from visitlake.operators.clean import clean_searches, clean_visits
 from visitlake.operators.latest import daily_max_time, latest_per_group
-from visitlake.operators.quality import approx_hot_keys, count_rows, hot_keys
-from visitlake.operators.quality import assert_reconciled
-from visitlake.plans.star import STAR_CTES, build_star, star_counts
+from visitlake.operators.quality import approx_hot_keys, assert_reconciled, count_rows, hot_keys
+from visitlake.plans.star import STAR_CTES, build_star, location_dimension, star_counts
 from visitlake.plans.tables import (
     CLEAN_CTES,
     LATEST_CTE,
@@ -219,8 +218,6 @@ def location_keyed_report(spark: SparkSession, tables: str) -> DataFrame:
     member of its own.  The dimension has one row per observed place and is
     shuffle-joined like any dimension that grows with the data.
     """
-    from visitlake.plans.star import location_dimension
-
     report = searches_by_location_by_date(spark, tables)
     places = location_dimension(spark, tables).select(
         F.col("country").alias("_c"), F.col("region").alias("_r"), "locationkey"
@@ -352,7 +349,8 @@ SELECT r.date, p.locationkey, r.count FROM report r
 LEFT JOIN places p ON r.country IS NOT DISTINCT FROM p.country AND r.region IS NOT DISTINCT FROM p.region
 """
 
-_AFTER_CTES = f"""{PENDING_CTES},
+# Cleaned feeds, latest visits and report after ingesting the pending landing files.
+AFTER_INGEST_CTES = f"""{PENDING_CTES},
 after_visits AS ({clean_visits_sql("all_visits")}),
 after_searches AS ({clean_searches_sql("all_searches")}),
 after_latest AS ({latest_select('all', 'after_visits')}),
@@ -362,7 +360,7 @@ after_report AS (
   GROUP BY s.date, l.country, l.region)"""
 
 AFFECTED_REPORT_DATES_SQL = f"""
-WITH {CLEAN_CTES}, {LATEST_CTE}, before_report AS ({REPORT_SELECT}), {_AFTER_CTES},
+WITH {CLEAN_CTES}, {LATEST_CTE}, before_report AS ({REPORT_SELECT}), {AFTER_INGEST_CTES},
 both_rows AS (
   SELECT coalesce(b.date, a.date) AS date, b.count AS b, a.count AS a
   FROM before_report b FULL OUTER JOIN after_report a
