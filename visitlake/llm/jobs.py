@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitlake.llm import decontamination, mixing, personal_data_scan, secret_scan, token_counts
+from visitlake.llm import decontamination, mixing, personal_data_scan, secret_scan, similar_texts, token_counts, toxicity
 
 
 def table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -45,3 +45,13 @@ def secrets(spark: SparkSession, tables: str) -> DataFrame:
 def personal_data(spark: SparkSession, tables: str) -> DataFrame:
     """Personal data in every document."""
     return personal_data_scan.summary(personal_data_scan.find_personal_data(table(spark, tables, "documents")))
+
+
+def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Toxicity of every document, learnt from the table of labels."""
+    return toxicity.score_documents(table(spark, tables, "documents"), table(spark, tables, "labels"))
+
+
+def near_copies(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word sequences."""
+    return similar_texts.similar_documents(table(spark, tables, "documents"), n=3, similarity="0.9")
