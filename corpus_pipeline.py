@@ -8,12 +8,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from visitlake.llm import decontamination, mixing
+from visitlake.llm import decontamination, line_chunks, mixing, similar_texts, toxicity
 from visitlake.llm.storage import stored
 
 
+def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+    """Drop toxic documents; the table ``labels`` teaches which those are."""
+    return toxicity.without_toxic(docs, spark.read.parquet(f"{tables}/labels.parquet"))
+
+
+def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+    """Remove passages of several lines that an earlier document holds too."""
+    return line_chunks.without_repeats(docs)
+
+
+def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+    """Keep one document of each group that shares four fifths of its five-word sequences."""
+    return similar_texts.without_similar(docs, n=5, similarity="0.8")
+
+
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drop documents of which a twentieth or more is benchmark text."""
+    """Drop documents of which a twentieth or more is text of the table ``benchmark``."""
     return decontamination.without_benchmark(docs, spark.read.parquet(f"{tables}/benchmark.parquet"))
 
 
@@ -23,6 +38,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 STAGES = [
+    ("toxicity", drop_toxic),
+    ("line dedup", drop_repeated_lines),
+    ("n-gram Jaccard join", drop_near_copies),
     ("benchmark decontamination", drop_benchmark_text),
     ("source mix", mix_sources),
 ]

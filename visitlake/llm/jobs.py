@@ -12,7 +12,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitlake.llm import decontamination, mixing, personal_data_scan, secret_scan, similar_texts, token_counts, toxicity
+from visitlake.llm import (
+    decontamination,
+    line_chunks,
+    mixing,
+    neighbours,
+    personal_data_scan,
+    repeated_text,
+    secret_scan,
+    similar_texts,
+    token_counts,
+    toxicity,
+)
 
 
 def table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -55,3 +66,19 @@ def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
 def near_copies(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word sequences."""
     return similar_texts.similar_documents(table(spark, tables, "documents"), n=3, similarity="0.9")
+
+
+def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 nearest vectors to every twentieth vector."""
+    return neighbours.nearest(table(spark, tables, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def repeated_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document without the passages of several lines that others hold too."""
+    cut = line_chunks.with_remaining(table(spark, tables, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "remaining.n_lines", "remaining.n_removed", "remaining.text")
+
+
+def repeated_strings(spark: SparkSession, tables: str) -> DataFrame:
+    """What every document repeats of earlier ones, by strings of 50 bytes."""
+    return repeated_text.with_removed(table(spark, tables, "documents"))

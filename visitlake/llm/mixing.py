@@ -143,9 +143,10 @@ def mix(
 def in_training_order(docs: DataFrame) -> DataFrame:
     """The documents as the default curriculum takes them: one row per copy, sorted by ``moment``.
 
-    Keeps all columns of ``docs`` under their names, in front of ``moment``
-    (0 to 1).  If ``docs`` has a column of that name, the result has it twice.
+    All columns of ``docs`` are kept, but for one named ``moment``, whose place
+    the time of each copy (0 to 1) takes.
     """
     plan = mix(docs, carry=docs.columns)
     copies = plan.select("document", F.explode("moments").alias("moment"))
-    return copies.select("document.*", "moment").orderBy(F.col("moment"))
+    others = [F.col("document")[c].alias(c) for c in docs.columns if c.lower() != "moment"]
+    return copies.select(*others, "moment").orderBy("moment")
