@@ -24,8 +24,10 @@ from visitlake.llm.wordhash import SPACED, mixed, stretch_hashes, text_blocks, w
 
 #: N-grams are counted in this many counters, sent around in slices.
 COUNTERS, SLICES = 1 << 20, 32
-#: N-grams that one task searches at a time.
-CELL = 3_000_000
+#: Bits of the sketch that tells sets apart without comparing them.
+SKETCH = 1024
+#: N-grams that one task searches at a time, and rows with sketches.
+CELL, ROWS = 3_000_000, 200_000
 
 
 def ngram_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
@@ -66,9 +68,11 @@ def count_ngrams(docs: DataFrame, n: int) -> np.ndarray:
 
 
 def summaries(docs: DataFrame, n: int, share: Fraction) -> DataFrame:
-    """``doc_id``, ``size``, ``print`` and ``rare`` of each document's set of n-grams.
+    """``doc_id``, ``size``, ``print``, ``sketch`` and ``rare`` of each document's set of n-grams.
 
-    Equal sets have equal prints.  ``rare`` has as many of the rarest n-grams
+    Equal sets have equal prints.  The sketch has one bit for the parity of
+    each of ``SKETCH`` parts of the set, so two sets differ in at least as many
+    n-grams as their sketches do in bits.  ``rare`` has as many of the rarest n-grams
     as sets of that size must have one in common with any similar set.
     """
     counts = docs.sparkSession.sparkContext.broadcast(count_ngrams(docs, n))
@@ -79,13 +83,48 @@ def summaries(docs: DataFrame, n: int, share: Fraction) -> DataFrame:
             print_ = np.concatenate([grams.sum(keepdims=True), mixed(grams).sum(keepdims=True)]).tobytes()
             rare = len(grams) - -(-len(grams) * share.numerator // share.denominator) + 1 if len(grams) else 0
             order = np.lexsort((grams, counts.value[(grams % np.uint64(COUNTERS)).astype(np.int64)]))[:rare]
-            rows.append({"size": len(grams), "print": print_, "rare": grams[order].view(np.int64)})
-        return pa.array(rows, pa.struct([("size", pa.int64()), ("print", pa.binary()), ("rare", pa.list_(pa.int64()))]))
+            odd = np.bincount((grams >> np.uint64(40)).astype(np.int64) % SKETCH, minlength=SKETCH) & 1
+            sketch = np.packbits(odd.astype(np.uint8)).tobytes()
+            rows.append({"size": len(grams), "print": print_, "sketch": sketch, "rare": grams[order].view(np.int64)})
+        return pa.array(rows, pa.struct([("size", pa.int64()), ("print", pa.binary()), ("sketch", pa.binary()), ("rare", pa.list_(pa.int64()))]))
 
-    read = F.arrow_udf(summarise, "struct<size: bigint, print: binary, rare: array<bigint>>").asNondeterministic()
+    read = F.arrow_udf(summarise, "struct<size: bigint, print: binary, sketch: binary, rare: array<bigint>>").asNondeterministic()
     return docs.select("doc_id", read("text").alias("s")).select("doc_id", "s.*")
 
 
+def possible_links(part: pa.Table, share: Fraction) -> pa.Table:
+    """Links ``node`` - ``to`` between sets that have a rare n-gram in common and may be similar.
+
+    ``part`` has ``gram``, ``doc_id``, ``size`` and ``sketch``.  Only links that
+    join documents not joined before are returned.
+    """
+    gram, doc, size = (np.asarray(part[c]) for c in ("gram", "doc_id", "size"))
+    order = np.lexsort((doc, size, gram))
+    gram, size = gram[order], size[order]
+    docs, number = np.unique(doc[order], return_inverse=True)
+    sketches = np.frombuffer(b"".join(part["sketch"].to_pylist()), np.uint64).reshape(-1, SKETCH // 64)[order]
+    groups, links = Union(len(docs)), []
+    roots = np.arange(len(docs))
+    active, step = np.arange(len(order)), 1
+    while len(active):
+        # Each set against the one so many places on, as long as that has the n-gram and isn't too large.
+        active = active[active + step < len(order)]
+        later = active + step
+        near = (gram[later] == gram[active]) & (size[active] * share.denominator >= size[later] * share.numerator)
+        active, later = active[near], later[near]
+        apart = roots[number[active]] != roots[number[later]]
+        a, b = active[apart], later[apart]
+        differ = np.bitwise_count(sketches[a] ^ sketches[b]).sum(axis=1, dtype=np.int64)
+        like = differ * (share.numerator + share.denominator) <= (size[a] + size[b]) * (share.denominator - share.numerator)
+        new = [pair for pair in zip(number[a[like]].tolist(), number[b[like]].tolist(), strict=True) if groups.join(*pair)]
+        if new:
+            links += new
+            roots = np.array([groups.root(i) for i in range(len(docs))])
+        step += 1
+    pairs = np.array(links, np.int64).reshape(-1, 2)
+    return pa.table({"node": docs[pairs[:, 0]], "to": docs[pairs[:, 1]]})
+
+
 def search(sets: list[np.ndarray], sides: np.ndarray, share: Fraction) -> list[tuple[int, int]]:
     """Links that join all similar sets, directly or through others.
 
@@ -189,9 +228,12 @@ def similar_documents(docs: DataFrame, n: int = 5, similarity: str = "0.8") -> D
     # Documents with equal sets are represented by the first of them.
     classes = stored(known.groupBy("print").agg(F.min("doc_id").alias("first")), "ngram-classes")
     firsts = known.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    rare = firsts.select("doc_id", F.explode("rare").alias("gram"))
-    hubs = stored(rare.groupBy("gram").agg(F.min("doc_id").alias("to"), F.max("doc_id").alias("last")).where("to != last"), "shared-ngrams")
-    near = components(rare.join(hubs, "gram").select(F.col("doc_id").alias("node"), "to").distinct())
+    rare = firsts.select("doc_id", "size", "sketch", F.explode("rare").alias("gram"))
+    several = rare.groupBy("gram").count().where("count > 1").select("gram")
+    shared = rare.join(stored(several, "shared-ngrams"), "gram")
+    cells = (firsts.agg(F.sum(F.size("rare"))).head()[0] or 0) // ROWS + 1
+    shared = shared.groupBy(F.pmod(F.xxhash64("gram"), F.lit(cells)))
+    near = components(stored(shared.applyInArrow(lambda part: possible_links(part, share), "node bigint, to bigint"), "near"))
     near = near.union(near.select("component", "component").distinct())
     groups = stored(firsts.select("doc_id", "size").join(near.select(F.col("node").alias("doc_id"), F.col("component").alias("group")), "doc_id"), "ngram-groups")
     joined = components(stored(links_of(groups, docs, n, share), "similar"))
