@@ -22,6 +22,8 @@ from visitlake.llm.wordhash import BYTE_VALUES, mixed, stretch_hashes, text_bloc
 
 #: Length of the strings, in bytes, and of the words that deal them out.
 LENGTH, WORD = 50, 8
+#: How hard to compress what is shuffled.
+LEVEL = 6
 #: Text that a task gathers before it deals out the pieces, and pieces that a task sorts, in bytes.
 GATHERED, SHARE = 12 << 20, 16 << 20
 
@@ -101,7 +103,7 @@ def deal(shares: int):
                 share[later[equal_bytes(data, begins[later], begins[first[group[later]]], sizes[later])]] = -1
                 order = np.argsort(share, kind="stable")
                 begins, sizes = begins[order], np.where(share[order] < 0, 0, sizes[order])
-                columns = [docs[order], begins - offsets[of_text[order]], counts[order].astype(np.int32), (anchors[order] - begins).astype(np.int32), np.concatenate([[0], np.cumsum(sizes)])]
+                columns = [docs[order], begins - offsets[of_text[order]], counts[order].astype(np.uint8), (anchors[order] - begins).astype(np.uint8), np.concatenate([[0], np.cumsum(sizes)])]
                 packed.append((np.searchsorted(share[order], np.arange(-1, shares + 1)), columns, data[spread(begins, sizes)]))
                 gathered += len(data)
                 if gathered >= GATHERED:
@@ -115,7 +117,7 @@ def deal(shares: int):
 
 def pack(values: np.ndarray) -> bytes:
     """An array as compressed bytes, with its size in front."""
-    return len(values.tobytes()).to_bytes(8, "little") + pa.Codec("zstd").compress(values.tobytes(), asbytes=True)
+    return len(values.tobytes()).to_bytes(8, "little") + pa.Codec("zstd", LEVEL).compress(values.tobytes(), asbytes=True)
 
 
 def unpack(value: bytes, kind: type) -> np.ndarray:
@@ -137,7 +139,7 @@ def ranges(docs: np.ndarray, places: np.ndarray, flags: np.ndarray, counts: np.n
 
 def sort_share(part: pa.Table) -> pa.Table:
     """The ranges of documents that repeat an earlier one, from one share of the pieces."""
-    kinds = (np.int64, np.int64, np.int32, np.int32, np.uint8)
+    kinds = (np.int64, np.int64, np.uint8, np.uint8, np.uint8)
     docs, places, counts, anchors, text = (np.concatenate([unpack(v.as_py(), kind) for v in part[c]]) for c, kind in zip(COLUMNS, kinds, strict=True))
     counts, anchors = counts.astype(np.int64), anchors.astype(np.int64)
     if part["share"][0].as_py() < 0:
@@ -216,10 +218,15 @@ def with_removed(docs: DataFrame) -> DataFrame:
     found = repeated_ranges(texts.where("doc_id is not null and text is not null"))
     by_document = found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
 
+    def squeeze(texts: pa.Array) -> pa.Array:
+        return pa.array([pack(np.frombuffer((t.as_py() or "").encode(), np.uint8)) for t in texts], pa.binary())
+
     def remove(texts: pa.Array, ranges: pa.Array) -> pa.Array:
-        return pa.array([kept_part((t.as_py() or "").encode(), r) for t, r in zip(texts, ranges, strict=True)], pa.struct([("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())]))
+        return pa.array([kept_part(unpack(t.as_py(), np.uint8).tobytes(), r) for t, r in zip(texts, ranges, strict=True)], pa.struct([("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())]))
 
     cut_out = F.arrow_udf(remove, "struct<n_bytes: bigint, n_removed: bigint, n_spans: bigint, kept: binary>").asNondeterministic()
+    # The texts move to where their ranges are, compressed.
+    texts = texts.select("doc_id", F.arrow_udf(squeeze, "binary").asNondeterministic()("text").alias("text"))
     whole = texts.join(stored(by_document, "repeated-text"), "doc_id", "left").select("doc_id", cut_out("text", "ranges").alias("r"))
     return whole.select("doc_id", "r.n_bytes", "r.n_removed", "r.n_spans", F.sha2("r.kept", 256).alias("kept_sha256"))
 
