@@ -68,15 +68,18 @@ def count_ngrams(docs: DataFrame, n: int) -> np.ndarray:
 
 
 def summaries(docs: DataFrame, n: int, share: Fraction) -> DataFrame:
-    """``doc_id``, ``size``, ``print``, ``sketch`` and ``rare`` of each document's set of n-grams.
+    """``doc_id``, ``size``, ``print``, ``sketch``, ``rare`` and ``some`` of each document's set of n-grams.
 
-    Equal sets have equal prints.  The sketch has one bit for the parity of
+    ``some`` has a fixed part of all n-grams, the same for every document: a
+    little more than similar sets can differ by.  Equal sets have equal prints.  The sketch has one bit for the parity of
     each of ``SKETCH`` parts of the set, so two sets differ in at least as many
     n-grams as their sketches do in bits.  ``rare`` has as many of the rarest n-grams
     as sets of that size must have one in common with any similar set.
     """
     counts = docs.sparkSession.sparkContext.broadcast(count_ngrams(docs, n))
 
+    one_in = np.uint64(max(1, int(0.6 / float(1 - share)) if share < 1 else 1))
+
     def summarise(texts: pa.Array) -> pa.Array:
         rows = []
         for grams in ngram_sets(texts, n):
@@ -85,13 +88,26 @@ def summaries(docs: DataFrame, n: int, share: Fraction) -> DataFrame:
             order = np.lexsort((grams, counts.value[(grams % np.uint64(COUNTERS)).astype(np.int64)]))[:rare]
             odd = np.bincount((grams >> np.uint64(40)).astype(np.int64) % SKETCH, minlength=SKETCH) & 1
             sketch = np.packbits(odd.astype(np.uint8)).tobytes()
-            rows.append({"size": len(grams), "print": print_, "sketch": sketch, "rare": grams[order].view(np.int64)})
-        return pa.array(rows, pa.struct([("size", pa.int64()), ("print", pa.binary()), ("sketch", pa.binary()), ("rare", pa.list_(pa.int64()))]))
+            rows.append({"size": len(grams), "print": print_, "sketch": sketch, "rare": grams[order].view(np.int64), "some": grams[(grams >> np.uint64(20)) % one_in == 0].view(np.int64)})
+        return pa.array(rows, pa.struct([("size", pa.int64()), ("print", pa.binary()), ("sketch", pa.binary()), ("rare", pa.list_(pa.int64())), ("some", pa.list_(pa.int64()))]))
 
-    read = F.arrow_udf(summarise, "struct<size: bigint, print: binary, sketch: binary, rare: array<bigint>>").asNondeterministic()
+    read = F.arrow_udf(summarise, "struct<size: bigint, print: binary, sketch: binary, rare: array<bigint>, some: array<bigint>>").asNondeterministic()
     return docs.select("doc_id", read("text").alias("s")).select("doc_id", "s.*")
 
 
+def unlike_any(sets: DataFrame, share: Fraction) -> DataFrame:
+    """The ``doc_id`` of documents that hold too much of their own to be similar to any other.
+
+    A similar set lacks at most one less ``share`` of a document's n-grams.  So a
+    document with more n-grams than that in no other document links with none.
+    """
+    grams = sets.select("doc_id", F.explode("some").alias("gram"))
+    alone = grams.groupBy("gram").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("held")).where("held = 1")
+    own = alone.groupBy("doc_id").agg(F.count("*").alias("own"))
+    too_many = F.col("own") * share.denominator > F.col("size") * (share.denominator - share.numerator)
+    return stored(own.join(sets.select("doc_id", "size"), "doc_id").where(too_many).select("doc_id"), "unlike")
+
+
 def possible_links(part: pa.Table, share: Fraction) -> pa.Table:
     """Links ``node`` - ``to`` between sets that have a rare n-gram in common and may be similar.
 
@@ -228,6 +244,7 @@ def similar_documents(docs: DataFrame, n: int = 5, similarity: str = "0.8") -> D
     # Documents with equal sets are represented by the first of them.
     classes = stored(known.groupBy("print").agg(F.min("doc_id").alias("first")), "ngram-classes")
     firsts = known.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    firsts = firsts.join(unlike_any(firsts, share), "doc_id", "left_anti")
     rare = firsts.select("doc_id", "size", "sketch", F.explode("rare").alias("gram"))
     several = rare.groupBy("gram").count().where("count > 1").select("gram")
     shared = rare.join(stored(several, "shared-ngrams"), "gram")
