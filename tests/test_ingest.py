@@ -84,7 +84,7 @@ def test_append_and_replay(spark, scratch):
     assert read_raw(spark, raw, "visitors").count() == 4
 
 
-def test_no_input_gives_empty_report(spark, scratch):
+def test_report_of_one_search_is_repeatable(spark, scratch):
     os.makedirs(f"{scratch}/drop/visitors")
     os.makedirs(f"{scratch}/drop/searches")
     write(f"{scratch}/drop/visitors", "v-1-20240301.json", [V1[0]])
@@ -93,3 +93,22 @@ def test_no_input_gives_empty_report(spark, scratch):
     assert {tuple(r) for r in report.collect()} == {(dt.date(2024, 3, 5), "esp", "co", 1)}
     again = pipeline.run(spark, f"{scratch}/drop", f"{scratch}/lake")
     assert {tuple(r) for r in again.collect()} == {tuple(r) for r in report.collect()}
+
+
+def test_empty_drop_folders_give_an_empty_report(spark, scratch):
+    os.makedirs(f"{scratch}/drop/visitors")
+    os.makedirs(f"{scratch}/drop/searches")
+    assert pipeline.run(spark, f"{scratch}/drop", f"{scratch}/lake").count() == 0
+
+
+def test_old_files_and_names_with_blanks_land_once(spark, scratch):
+    drop, raw = f"{scratch}/drop", f"{scratch}/raw"
+    os.makedirs(f"{drop}/visitors")
+    for run in ("first", "again"):
+        write(f"{drop}/searches", "s 1+a-20240305.json", [S1[0]])
+        write(f"{drop}/searches", "s-2-20240306.json", [S1[1]])
+        ten_days_back = os.stat(f"{drop}/searches/s-2-20240306.json").st_mtime - 10 * 86_400
+        os.utime(f"{drop}/searches/s 1+a-20240305.json", (ten_days_back, ten_days_back))
+        ingest_once(spark, drop, raw, f"{scratch}/checkpoint-{run}")
+    rows = read_raw(spark, raw, "searches").select("source_file").collect()
+    assert sorted(r.source_file for r in rows) == ["s 1+a-20240305.json", "s-2-20240306.json"]

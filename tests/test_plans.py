@@ -30,6 +30,4 @@ def test_growing_dimension_is_not_broadcast(spark):
     fact = spark.createDataFrame([("a", 1)], "visitor_id string, n int")
     dim = spark.createDataFrame([("a", 10)], "visitor_id string, visitorkey long")
     shuffled = attach_key(fact, dim, "visitor_id", "visitorkey")
-    hinted = attach_key(fact, dim, "visitor_id", "visitorkey", small=True)
     assert "broadcast" not in shuffled._jdf.queryExecution().analyzed().toString().lower()
-    assert "broadcast" in hinted._jdf.queryExecution().analyzed().toString().lower()

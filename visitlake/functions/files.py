@@ -35,4 +35,4 @@ def source_stem(name: ColumnLike) -> Column:
 def stamp_date(stamp: ColumnLike) -> Column:
     """The stamp as a date when it is eight digits forming a valid yyyyMMdd."""
     s = as_col(stamp)
-    return F.when(s.rlike(r"^[0-9]{8}$"), F.try_to_date(s, "yyyyMMdd"))
+    return F.when(s.rlike(r"^[0-9]{8}\z"), F.try_to_date(s, "yyyyMMdd"))

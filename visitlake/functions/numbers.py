@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from visitlake.functions._col import ColumnLike, as_col
 
 # Optional sign, then digits with an optional fraction, or a bare fraction.
-_DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]+)?|[.][0-9]+)$"
+_DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]+)?|[.][0-9]+)\z"
 
 # Texts read as true and as false, compared after trimming and lower-casing.
 TRUE_TEXTS = ("t", "true", "y", "yes", "1")

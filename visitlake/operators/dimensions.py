@@ -121,13 +121,10 @@ def extend_dimension(
     return old.unionByName(fresh.select(key, key_name, F.lit(True).alias("is_new")))
 
 
-def attach_key(fact: DataFrame, dim: DataFrame, key: str, key_name: str, small: bool = False) -> DataFrame:
+def attach_key(fact: DataFrame, dim: DataFrame, key: str, key_name: str) -> DataFrame:
     """Left-join a dimension key onto a fact; a NULL natural key gets a NULL key.
 
-    By default Spark chooses the join from measured sizes (a broadcast below
-    its threshold, a shuffle join with adaptive skew splitting beyond it).
-    ``small=True`` forces a broadcast and is only for dimensions whose size the
-    caller has bounded.
+    Spark chooses the join from measured sizes: a broadcast below its
+    threshold, a shuffle join with adaptive skew splitting beyond it.
     """
-    side = dim.select(key, key_name)
-    return fact.join(F.broadcast(side) if small else side, key, "left")
+    return fact.join(dim.select(key, key_name), key, "left")

@@ -1,10 +1,9 @@
 """Star schema: visitor and period dimensions, keyed facts, reconciliation.
 
 The visitor dimension grows with the data, so it is numbered range by range
-and shuffle-joined onto the facts.  The period dimension holds one row per
-calendar day: it is materialised (stored, or checkpointed when built in the
-same plan), its rows are counted, and it is broadcast only when the count is
-at most ``DAY_BROADCAST_ROWS``; beyond that it is shuffle-joined as well.
+and, once large, shuffle-joined onto the facts.  The period dimension holds
+one row per calendar day.  Both are stored (or checkpointed) before the join,
+so Spark knows their sizes and chooses the join by them.
 """
 
 from __future__ import annotations
@@ -32,8 +31,6 @@ from visitlake.sources.sinks import write_range_layout, write_table
 
 # Files of the stored visitor dimension, each one contiguous key range.
 DIMENSION_FILES = 20
-# Largest period dimension broadcast onto the facts (a century has about 36,500 days).
-DAY_BROADCAST_ROWS = 100_000
 
 
 @dataclass
@@ -56,18 +53,13 @@ def period_dimension_of(cv: DataFrame, cs: DataFrame) -> DataFrame:
     return build_dimension(cv.select("date"), cs.select("date"), "date", "datekey", drop_null=True, ranges=1)
 
 
-def key_fact(clean: DataFrame, visitors: DataFrame, dates: DataFrame, dates_small: bool = False) -> DataFrame:
+def key_fact(clean: DataFrame, visitors: DataFrame, dates: DataFrame) -> DataFrame:
     """A cleaned feed with ``visitorkey`` and ``datekey`` appended, rows unchanged."""
     keyed = attach_key(clean, visitors, "visitor_id", "visitorkey")
-    keyed = attach_key(keyed, dates, "date", "datekey", small=dates_small)
+    keyed = attach_key(keyed, dates, "date", "datekey")
     return keyed.select(*clean.columns, "visitorkey", "datekey")
 
 
-def fits_broadcast(dim: DataFrame, max_rows: int = DAY_BROADCAST_ROWS) -> bool:
-    """Whether a materialised dimension is small enough to broadcast (counts its rows)."""
-    return dim.limit(max_rows + 1).count() <= max_rows
-
-
 def build_star(cv: DataFrame, cs: DataFrame, out_dir: str | None = None) -> StarSchema:
     """Dimensions and facts of two cleaned feeds, stored under ``out_dir`` if given.
 
@@ -80,15 +72,13 @@ def build_star(cv: DataFrame, cs: DataFrame, out_dir: str | None = None) -> Star
     dates = period_dimension_of(cv, cs)
     if out_dir is None:
         dates = dates.checkpoint()
-        small = fits_broadcast(dates)
-        return StarSchema(visitors, dates, key_fact(cv, visitors, dates, small), key_fact(cs, visitors, dates, small))
+        return StarSchema(visitors, dates, key_fact(cv, visitors, dates), key_fact(cs, visitors, dates))
     write_range_layout(visitors, f"{out_dir}/visitor_dimension", "visitorkey", DIMENSION_FILES)
     write_table(dates, f"{out_dir}/period_dimension")
     visitors = spark.read.parquet(f"{out_dir}/visitor_dimension")
     dates = spark.read.parquet(f"{out_dir}/period_dimension")
-    small = fits_broadcast(dates)
     for name, clean in (("visit_fact", cv), ("search_fact", cs)):
-        write_table(key_fact(clean, visitors, dates, small), f"{out_dir}/{name}")
+        write_table(key_fact(clean, visitors, dates), f"{out_dir}/{name}")
     vf = spark.read.parquet(f"{out_dir}/visit_fact").select(*cv.columns, "visitorkey", "datekey")
     sf = spark.read.parquet(f"{out_dir}/search_fact").select(*cs.columns, "visitorkey", "datekey")
     return StarSchema(visitors, dates, vf, sf)

@@ -42,9 +42,11 @@ def write_by_date(df: DataFrame, root: str, date_col: str = "date") -> None:
     """Store a table partitioned by day, replacing only the days present in ``df``.
 
     Rows with a NULL day go to Spark's default partition and read back NULL.
+    A day's rows are brought together first, so the number of files follows
+    the data; Spark splits a large day over several tasks.
     """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", date_col).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(date_col)
         .option("compression", "snappy")
