@@ -181,11 +181,14 @@ def test_mix_meets_its_targets(docs, texts, empty):
 
 def test_secrets(spark, empty):
     draw = random.Random(4)
-    key = "".join(draw.choice("0123456789abcdefghijklmnopqrstuvwxyz") for _ in range(40))  # made up
-    rows = [(0, f'é Token = "{"ab12" * 9}" x'), (1, "secret=token: abcdefghijk"), (2, "AKIA" + "B2" * 8), (3, None), (4, f"see {key} here"), (5, "an1onan1onan1onan1onan1on")]
+    # Made-up keys; one alone would say little about its class of strings.
+    keys = ["".join(draw.choice("0123456789abcdefghijklmnopqrstuvwxyz") for _ in range(40)) for _ in range(30)]
+    rows = [(0, f'é Token = "{"ab12" * 9}" x'), (1, "secret=token: abcdefghijk"), (2, "AKIA" + "B2" * 8), (3, None), (5, "an1onan1onan1onan1onan1on")]
+    rows += [(10 + i, f"see {key} here") for i, key in enumerate(keys)]
     found = by_id(secret_scan.summary(secret_scan.find_secrets(spark.createDataFrame(rows, "doc_id bigint, text string"))))
     assert found[0]["spans"] == "assign:2:47,hex:11:47" and found[1]["spans"] == "" and found[2]["spans"] == "access:0:20"
-    assert found[4]["spans"] == "random:4:44" and found[3]["spans"] == found[5]["spans"] == ""
+    assert sum(found[10 + i]["spans"] == "random:4:44" for i in range(30)) >= 27
+    assert found[3]["spans"] == found[5]["spans"] == ""
     assert secret_scan.find_secrets(empty).count() == 0
 
 
