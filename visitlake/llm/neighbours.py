@@ -83,7 +83,7 @@ def grow(sample: np.ndarray, trees: int, levels: int, seed: int = 7) -> Forest:
 def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A column of equally long lists as a matrix of doubles."""
     vectors = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
-    return np.asarray(vectors.flatten(), np.float64).reshape(len(vectors), -1)
+    return np.asarray(vectors.flatten(), np.float64).reshape(len(vectors), len(vectors[0]) if len(vectors) else 0)
 
 
 def usable(vector: Column) -> Column:
@@ -135,7 +135,7 @@ def nearest(
         ids, kept = np.asarray(held["vec_id"]), matrix(held["embedding"])
         asks, wanted = np.asarray(asking["query_id"]), matrix(asking["query"])
         found = []
-        for start in range(0, len(asks), 256) if len(ids) else ():
+        for start in range(0, len(asks), 256) if len(ids) else ():  # a leaf may lack vectors or queries
             some = wanted[start : start + 256]
             scores = some @ kept.T
             scores[asks[start : start + 256, None] == ids] = -np.inf
