@@ -93,7 +93,7 @@ def usable(vector: Column) -> Column:
 
 
 def nearest(
-    vectors: DataFrame, is_query: Column, k: int = 20, trees: int = 8, share: float = 0.15, leaf: int = LEAF
+    vectors: DataFrame, is_query: Column, k: int = 20, trees: int = 8, share: float = 0.2, leaf: int = LEAF
 ) -> DataFrame:
     """The ``k`` nearest vectors found for each query: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
