@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 # Tables a query may read, registered in DuckDB under their names.
-TABLES = ("visit_raw", "search_raw", "landing_lines", "landing_files", "visitor_keys", "date_keys")
+TABLES = ("visit_raw", "search_raw", "landing_lines", "landing_files", "visitor_keys", "date_keys", "location_keys")
 
 
 def _norm(v):

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from visitlake.plans import pipeline
 from visitlake.sources.ingest import append_files, ingest_once, read_drop_folders, replay_ingested
+from visitlake.sources.landing import parse_lines
 from visitlake.sources.raw_zone import read_raw, to_raw_rows, write_raw
 
 V1 = [
@@ -112,3 +113,27 @@ def test_old_files_and_names_with_blanks_land_once(spark, scratch):
         ingest_once(spark, drop, raw, f"{scratch}/checkpoint-{run}")
     rows = read_raw(spark, raw, "searches").select("source_file").collect()
     assert sorted(r.source_file for r in rows) == ["s 1+a-20240305.json", "s-2-20240306.json"]
+
+
+def test_only_one_complete_object_is_a_row_and_values_stay_as_written(spark):
+    # Made-up lines: exact numbers, a repeated key, and lines that are no single object.
+    good = {
+        '{"visitor_id":12345678901.0,"hits_avg":1.50}': ("12345678901.0", "1.50"),
+        '{"visitor_id":"a \\"7.0\\" b","hits_avg":-1.0E+5}': ('a "7.0" b', "-1.0E+5"),
+        '{"visitor_id":1,"visitor_id":2}': ("1", None),
+    }
+    bad = ["{..} junk", '{"visits":1} junk', '{"visits":1}{"visits":2}', '{"visits":1},{"visits":2}', '[{"visits":1}]',
+           '{"visits":1}]junk', '{"visits":1}}junk', '{"visits":1}]}junk', '{"visits":01}', "12", "null", "  "]
+    rows = parse_lines(spark.createDataFrame([(line, line) for line in [*good, *bad]], "text string, line string")).collect()
+    assert {r.text: (r.visitor_id, r.hits_avg) for r in rows if r._corrupt_record is None} == good
+    assert sorted(r._corrupt_record for r in rows if r._corrupt_record is not None) == sorted(bad)
+
+
+def test_unlisted_fields_reach_the_facts(spark, scratch):
+    # Made-up fields: "plan" and "score" are in no list, "query" belongs to the other feed.
+    write(f"{scratch}/drop/visitors", "v-1-20240305.json", ['{"visitor_id":"1","plan":" gold ","score":412.50,"query":"q","none":null}', V1[0]])
+    write(f"{scratch}/drop/searches", "s-1-20240305.json", [S1[0]])
+    pipeline.run(spark, f"{scratch}/drop", f"{scratch}/lake")
+    fact = spark.read.parquet(f"{scratch}/lake/warehouse/star/visit_fact")
+    more = {r.visitor_id: r.more_fields for r in fact.collect()}
+    assert more == {"1": {"plan": " gold ", "score": "412.50", "query": "q"}, "12": {}}

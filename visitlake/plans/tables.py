@@ -5,7 +5,7 @@ Tables:
 * ``visit_raw`` / ``search_raw``: raw-zone rows of each feed, every field text.
 * ``landing_lines``: lines of files still waiting in the drop folders.
 * ``landing_files``: listing of the drop folders.
-* ``visitor_keys`` / ``date_keys``: dimensions stored by an earlier run.
+* ``visitor_keys`` / ``date_keys`` / ``location_keys``: dimensions stored by an earlier run.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ LANDING_LINES = "landing_lines"
 LANDING_FILES = "landing_files"
 VISITOR_KEYS = "visitor_keys"
 DATE_KEYS = "date_keys"
+LOCATION_KEYS = "location_keys"
 
 
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:

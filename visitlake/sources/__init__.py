@@ -11,10 +11,10 @@ from visitlake.sources.schema import (
     CORRUPT,
     FEEDS,
     LINE_FIELDS,
+    MORE,
     RAW_COLUMNS,
     SEARCH_FIELDS,
     VISIT_FIELDS,
-    line_schema,
     raw_schema,
 )
 
@@ -22,12 +22,12 @@ __all__ = [
     "CORRUPT",
     "FEEDS",
     "LINE_FIELDS",
+    "MORE",
     "RAW_COLUMNS",
     "SEARCH_FIELDS",
     "VISIT_FIELDS",
     "feed_files",
     "landing_listing",
-    "line_schema",
     "modified_since",
     "parse_lines",
     "raw_schema",

@@ -3,7 +3,8 @@
 A listing is a DataFrame ``(folder, file_name, modified_at, size_bytes)``,
 read from the folders with the ``binaryFile`` source (contents are not read)
 or supplied as a table.  Decoding turns each line into the feed's fields as
-text; a line that is not a JSON object keeps its text in ``_corrupt_record``.
+text; a line that is not one complete JSON object keeps its text in
+``_corrupt_record``.  Files and line tables share this decoder.
 """
 
 from __future__ import annotations
@@ -14,10 +15,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlake.functions import is_feed_file
-from visitlake.sources.schema import CORRUPT, LINE_FIELDS, line_schema
+from visitlake.sources.schema import CORRUPT, FEEDS, LINE_FIELDS, MORE
 
-# Options of the permissive JSON decoder shared by files and line tables.
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+# A number outside of any JSON string, after everything since the previous match.
+_BARE_NUMBER = (
+    r'(\G[^"0-9-]*+(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"[^"0-9-]*+)*+)'
+    r"(-?[0-9][0-9.eE+-]*+)"
+)
 
 
 def landing_listing(spark: SparkSession, folder_path: str, folder: str) -> DataFrame:
@@ -41,19 +45,41 @@ def modified_since(listing: DataFrame, last_seen: dt.datetime | str, time_col: s
     return feed_files(listing).where(F.col(time_col) > F.lit(last_seen).cast("timestamp"))
 
 
-def decode_line(line: Column, fields: tuple[str, ...] = LINE_FIELDS) -> Column:
-    """Struct of the line's fields as text, NULL fields and the corrupt text."""
-    return F.from_json(line, line_schema(fields), JSON_OPTIONS)
+def decode_line(line: Column) -> Column:
+    """Map of all fields of a line as text; NULL unless it is one complete JSON object.
+
+    Numbers are put in quotes first, so that ``1.50`` stays as written.  Spark
+    ignores what follows a complete value; reading the line both as the only
+    element of an array and as a field leaves no room for such text.  Of a
+    repeated key the first value counts.
+    """
+    quoted = F.regexp_replace(line, _BARE_NUMBER, '$1"$2"')
+    wrapped = F.concat(F.lit('{"v":'), quoted, F.lit("}"))
+    fields = F.from_json(wrapped, "v map<string,string>", {"allowSingleQuotes": "false"})["v"]
+    return F.when(F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1, fields)
+
+
+def unlisted_fields(fields: Column, feed: Column) -> Column:
+    """The fields with a value that are none of the feed's columns."""
+    columns = F.array(F.lit("source_file"), F.lit(CORRUPT))
+    for name, listed in FEEDS.items():
+        columns = F.when(feed == name, F.array(*map(F.lit, ("source_file", *listed, CORRUPT)))).otherwise(columns)
+    return F.map_filter(fields, lambda k, v: v.isNotNull() & ~F.array_contains(columns, k))
 
 
-def parse_lines(lines: DataFrame, line_col: str = "line", fields: tuple[str, ...] = LINE_FIELDS) -> DataFrame:
+def parse_lines(
+    lines: DataFrame, line_col: str = "line", fields: tuple[str, ...] = LINE_FIELDS, feed_col: str | None = None
+) -> DataFrame:
     """Decode every non-empty line; other columns of ``lines`` are kept in front.
 
     A line of only whitespace is no JSON object either, so its text becomes
-    the corrupt record like any other malformed line.
+    the corrupt record like any other malformed line.  With ``feed_col``, the
+    column that names each line's feed, the fields which that feed does not
+    list follow in ``more_fields``.
     """
     keep = [c for c in lines.columns if c != line_col]
-    line = F.col(line_col)
-    decoded = lines.where(line != "").withColumn("_decoded", decode_line(line, fields))
-    corrupt = F.coalesce(F.col(f"_decoded.{CORRUPT}"), F.when(line.rlike(r"^\s*$"), line))
-    return decoded.select(*keep, *[F.col(f"_decoded.{c}").alias(c) for c in fields], corrupt.alias(CORRUPT))
+    decoded = lines.where(F.col(line_col) != "").withColumn("_fields", decode_line(F.col(line_col)))
+    listed = [F.col("_fields")[f].alias(f) for f in fields]
+    corrupt = F.when(F.col("_fields").isNull(), F.col(line_col)).alias(CORRUPT)
+    more = [] if feed_col is None else [unlisted_fields(F.col("_fields"), F.col(feed_col)).alias(MORE)]
+    return decoded.select(*keep, *listed, corrupt, *more)

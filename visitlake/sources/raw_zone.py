@@ -13,20 +13,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlake.functions import batch_stamp
-from visitlake.sources.schema import RAW_COLUMNS, raw_schema
+from visitlake.sources.schema import MORE, RAW_COLUMNS, raw_schema
 
 PARTITION_COLUMNS = ("feed", "batch", "source_file")
 
 
 def to_raw_rows(df: DataFrame, feed: str | None = None, name_col: str = "source_file") -> DataFrame:
-    """Shape feed rows as raw-zone rows: lineage columns, all fields, NULL where absent."""
+    """Shape feed rows as raw-zone rows: lineage columns, all fields, NULL where absent.
+
+    Unlisted fields, if decoded, follow in ``more_fields``.
+    """
     out = df
     if feed is not None:
         out = out.withColumn("feed", F.lit(feed))
     if name_col != "source_file":
         out = out.withColumnRenamed(name_col, "source_file")
     out = out.withColumn("batch", batch_stamp("source_file"))
-    return out.select(*[F.col(c) if c in out.columns else F.lit(None).cast("string").alias(c) for c in RAW_COLUMNS])
+    listed = [F.col(c) if c in out.columns else F.lit(None).cast("string").alias(c) for c in RAW_COLUMNS]
+    return out.select(*listed, *[c for c in out.columns if c == MORE])
 
 
 def write_raw(rows: DataFrame, root: str, replace_files: bool = True) -> None:
@@ -37,7 +41,7 @@ def write_raw(rows: DataFrame, root: str, replace_files: bool = True) -> None:
     the same file twice leaves one copy and other files sharing a batch stamp
     stay untouched.  Without it the rows are appended.
     """
-    writer = rows.select(*RAW_COLUMNS).write.partitionBy(*PARTITION_COLUMNS).option("compression", "snappy")
+    writer = rows.write.partitionBy(*PARTITION_COLUMNS).option("compression", "snappy")
     if replace_files:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     else:
@@ -45,16 +49,16 @@ def write_raw(rows: DataFrame, root: str, replace_files: bool = True) -> None:
     writer.parquet(root)
 
 
-def read_raw(spark: SparkSession, root: str, feed: str | None = None) -> DataFrame:
+def read_raw(spark: SparkSession, root: str, feed: str | None = None, more: bool = False) -> DataFrame:
     """Read every batch of the raw zone as one table, merging column sets.
 
     Files that lack a column give NULL for it.  A ``feed`` filter prunes the
-    scan to that feed's folders.
+    scan to that feed's folders.  ``more`` adds the map of unlisted fields.
     """
     df = spark.read.schema(raw_schema()).option("mergeSchema", "true").parquet(root)
     if feed is not None:
         df = df.where(F.col("feed") == feed)
-    return df.select(*RAW_COLUMNS)
+    return df.select(*RAW_COLUMNS, *([MORE] if more else []))
 
 
 def ingested_files(spark: SparkSession, root: str, feed: str | None = None) -> DataFrame:

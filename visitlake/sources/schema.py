@@ -26,17 +26,15 @@ SEARCH_FIELDS = ("request_id", "visitor_id", "date_time", "session_id", "query",
 LINE_FIELDS = VISIT_FIELDS + tuple(f for f in SEARCH_FIELDS if f not in VISIT_FIELDS)
 # Column holding the raw text of a line that is not a JSON object.
 CORRUPT = "_corrupt_record"
+# Column holding the fields of a line that its feed does not list, as a map of texts.
+MORE = "more_fields"
 # Drop-folder name of each feed and the fields it carries.
 FEEDS = {"visitors": VISIT_FIELDS, "searches": SEARCH_FIELDS}
 # Columns of the raw zone: lineage first, then all fields, then the corrupt text.
 RAW_COLUMNS = ("feed", "batch", "source_file") + LINE_FIELDS + (CORRUPT,)
 
 
-def line_schema(fields: tuple[str, ...] = LINE_FIELDS) -> T.StructType:
-    """All-string schema for decoding feed lines, with the corrupt-record column."""
-    return T.StructType([T.StructField(f, T.StringType()) for f in fields] + [T.StructField(CORRUPT, T.StringType())])
-
-
 def raw_schema() -> T.StructType:
     """Schema of the raw zone; ``feed``, ``batch`` and ``source_file`` stay text."""
-    return T.StructType([T.StructField(c, T.StringType()) for c in RAW_COLUMNS])
+    texts = [T.StructField(c, T.StringType()) for c in RAW_COLUMNS]
+    return T.StructType([*texts, T.StructField(MORE, T.MapType(T.StringType(), T.StringType()))])
