@@ -27,6 +27,7 @@ from visitlake.plans.tables import (
 )
 from visitlake.operators.clean import clean_searches, clean_visits
 from visitlake.session import work_dir
+from visitlake.sources.schema import MORE
 from visitlake.sources.sinks import write_range_layout, write_table
 
 # Files of the stored visitor dimension, each one contiguous key range.
@@ -84,6 +85,15 @@ def build_star(cv: DataFrame, cs: DataFrame, out_dir: str | None = None) -> Star
     return StarSchema(visitors, dates, vf, sf)
 
 
+def unlisted_values(star: StarSchema) -> DataFrame:
+    """Values of the fields that no feed lists, with the number of fact rows that hold each."""
+    parts = []
+    for feed, fact in (("visitors", star.visit_fact), ("searches", star.search_fact)):
+        parts.append(fact.select(F.lit(feed).alias("feed"), "source_file", "visitor_id", F.explode(MORE).alias("field", "value")))
+    both = parts[0].unionByName(parts[1])
+    return both.groupBy(*both.columns).agg(F.count(F.lit(1)).alias("rows"))
+
+
 def star_counts(visit_raw: DataFrame, search_raw: DataFrame, star: StarSchema) -> DataFrame:
     """Raw and fact row counts per feed with ``ok`` when they agree."""
     v = reconcile("visitors", raw=visit_raw, fact=star.visit_fact)

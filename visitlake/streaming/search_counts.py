@@ -1,10 +1,13 @@
 """Running search counts per day as search files stream in.
 
-The counts are a streaming aggregation: Spark keeps them in the state store
-of the query's checkpoint, so a restart continues the totals without
-counting a file twice.  Files already in the raw zone (dropped again) are
-left out with a stream-static anti join.  The result is small (one row per
-day), so each batch rewrites it whole from the complete state.
+The stream follows the raw zone, which holds each landing file once, so it
+does not matter whether ingestion runs before, after or beside it.  Spark
+keeps the counts in the state store of the query's checkpoint; a restart
+continues them.  The result is small (one row per day), so each batch
+rewrites it whole from the complete state.
+
+Replaying a landing file writes its rows anew, and they would count again:
+after a replay, start with a new checkpoint.
 """
 
 from __future__ import annotations
@@ -14,8 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from visitlake.operators.clean import clean_searches
-from visitlake.sources.ingest import FILES_PER_TRIGGER, existing_files, stream_drop_folders
-from visitlake.sources.schema import CORRUPT, SEARCH_FIELDS
+from visitlake.sources.ingest import FILES_PER_TRIGGER, MAX_FILE_AGE
+from visitlake.sources.schema import raw_schema
 
 COUNTS_SCHEMA = "date date, searches bigint"
 
@@ -27,17 +30,16 @@ def search_counts(searches: DataFrame) -> DataFrame:
 
 def start_daily_search_counts(
     spark: SparkSession,
-    drop_root: str,
     raw_root: str,
     checkpoint: str,
     counts_path: str,
     trigger: str = "once",
     max_files_per_trigger: int = FILES_PER_TRIGGER,
 ) -> StreamingQuery:
-    """Count the searches of newly dropped files per day into ``counts_path``."""
-    rows = stream_drop_folders(spark, drop_root, ("searches",), max_files_per_trigger=max_files_per_trigger)
-    fresh = rows.join(existing_files(spark, raw_root, "searches"), ["feed", "source_file"], "left_anti")
-    counts = search_counts(clean_searches(fresh.select("source_file", *SEARCH_FIELDS, CORRUPT)))
+    """Count the searches of the raw zone per day into ``counts_path`` as files land there."""
+    reader = spark.readStream.schema(raw_schema()).option("maxFilesPerTrigger", str(max_files_per_trigger))
+    rows = reader.option("maxFileAge", MAX_FILE_AGE).parquet(raw_root).where("feed = 'searches'")
+    counts = search_counts(clean_searches(rows))
 
     def store(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(counts_path)
@@ -47,12 +49,6 @@ def start_daily_search_counts(
     return writer.start()
 
 
-def total_counts(spark: SparkSession, base: DataFrame, counts_path: str | None) -> DataFrame:
-    """Counts of already-landed searches plus the stream's running counts."""
-    parts = [search_counts(base)]
-    if counts_path is not None:
-        parts.append(spark.read.schema(COUNTS_SCHEMA).parquet(counts_path))
-    both = parts[0]
-    for p in parts[1:]:
-        both = both.unionByName(p)
-    return both.groupBy("date").agg(F.sum("searches").cast("long").alias("searches"))
+def read_counts(spark: SparkSession, counts_path: str) -> DataFrame:
+    """The stored counts, one row per day."""
+    return spark.read.schema(COUNTS_SCHEMA).parquet(counts_path)
