@@ -12,7 +12,9 @@ import os
 from pyspark.sql import functions as F
 
 from visitlake.plans import pipeline
-from visitlake.sources.ingest import append_files, ingest_once, read_drop_folders, replay_ingested
+from visitlake.plans.files import landing_schema_drift
+from visitlake.sources.compaction import compact_raw_zone
+from visitlake.sources.ingest import append_files, ingest_once, read_drop_folders, reload_corrected, replay_ingested
 from visitlake.sources.landing import parse_lines
 from visitlake.sources.raw_zone import read_raw, to_raw_rows, write_raw
 
@@ -137,3 +139,59 @@ def test_unlisted_fields_reach_the_facts(spark, scratch):
     fact = spark.read.parquet(f"{scratch}/lake/warehouse/star/visit_fact")
     more = {r.visitor_id: r.more_fields for r in fact.collect()}
     assert more == {"1": {"plan": " gold ", "score": "412.50", "query": "q"}, "12": {}}
+
+
+def test_replay_clears_a_file_that_is_now_empty(spark, scratch):
+    drop, raw = f"{scratch}/drop", f"{scratch}/raw"
+    write(f"{drop}/searches", "s 1=a-20240305.json", S1)
+    write(f"{drop}/searches", "s-2-20240305.json", [S1[0]])
+    os.makedirs(f"{drop}/visitors")
+    append_files(read_drop_folders(spark, drop), raw)
+    write(f"{drop}/searches", "s 1=a-20240305.json", [""])
+    for _ in range(2):
+        replay_ingested(spark, drop, raw)
+        assert [r.source_file for r in read_raw(spark, raw).collect()] == ["s-2-20240305.json"]
+
+
+def test_schema_drift_reads_single_objects_only(spark, scratch):
+    # Made-up lines: a repeated key counts once, and text after an object spoils the line.
+    lines = ['{"a":1,"a":"x","b":null}', '{"a":"1.0"}', '{"a":1} junk', '{"a":1}{"a":2}', '[{"a":1}]', "null"]
+    rows = [("visitors", "v-1.json", i, line) for i, line in enumerate(lines)]
+    spark.createDataFrame(rows, "folder string, file_name string, line_no int, line string").write.parquet(f"{scratch}/landing_lines.parquet")
+    found = {(r.field, r.kind, r.lines) for r in landing_schema_drift(spark, scratch).collect()}
+    assert found == {("a", "number", 1), ("a", "string", 1), ("b", "null", 1), ("b", "absent", 1)}
+
+
+def test_corrected_files_replace_their_rows(spark, scratch):
+    drop, raw = f"{scratch}/drop", f"{scratch}/raw"
+    write(f"{drop}/visitors", "v-1-20240305.json", V1)
+    write(f"{drop}/searches", "s-1-20240305.json", S1[:2])
+    write(f"{drop}/searches", "s-2-20240305.json", S1[:1])
+    append_files(read_drop_folders(spark, drop), raw)
+    # Made-up second drop: another order with a repeat and a quoted number, one changed line, and a new file.
+    write(f"{drop}/visitors", "v-1-20240305.json", [V1[3], V1[2], V1[0].replace('":12,', '":"12",'), V1[3]])
+    write(f"{drop}/searches", "s-1-20240305.json", [S1[0], S1[1].replace("Y", "Z"), S1[1].replace("Y", "Z")])
+    write(f"{drop}/searches", "s-2-20240305.json", [])
+    write(f"{drop}/searches", "s-3-20240305.json", S1)
+
+    def reload():
+        columns = ("file_name", "corrected", "added", "removed", "raw_rows")
+        return {tuple(r) for r in reload_corrected(spark, drop, raw).select(*columns).collect()}
+
+    same = ("v-1-20240305.json", False, 0, 0, 3)
+    assert reload() == {same, ("s-1-20240305.json", True, 1, 1, 3), ("s-2-20240305.json", True, 0, 1, 0)}
+    assert reload() == {same, ("s-1-20240305.json", False, 0, 0, 3)}
+    assert read_raw(spark, raw).count() == 6
+
+
+def test_compaction_keeps_all_rows_in_one_file_a_batch(spark, scratch):
+    make_drop(f"{scratch}/drop")
+    write(f"{scratch}/drop/visitors", "v-7-20240305.json", V1)
+    append_files(read_drop_folders(spark, f"{scratch}/drop"), f"{scratch}/raw")
+    compacted = compact_raw_zone(spark, f"{scratch}/raw", f"{scratch}/compact")
+    before = read_raw(spark, f"{scratch}/raw")
+    assert compacted.count() == before.count() == 10
+    assert before.exceptAll(compacted.select(*before.columns)).isEmpty()
+    assert sorted(os.path.basename(os.path.dirname(f)) for f in compacted.inputFiles()) == ["batch=0240305", "batch=06", "batch=20240305"]
+    split = compact_raw_zone(spark, f"{scratch}/compact", f"{scratch}/split", target_bytes=1000)
+    assert split.count() == 10 and len(split.inputFiles()) > 3

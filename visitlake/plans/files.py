@@ -23,7 +23,7 @@ from visitlake.plans.tables import (
     visits,
 )
 from visitlake.session import work_dir
-from visitlake.sources.landing import feed_files, modified_since, parse_lines
+from visitlake.sources.landing import decode_line, feed_files, modified_since, parse_lines
 from visitlake.sources.schema import CORRUPT, LINE_FIELDS
 from visitlake.sources.sinks import write_table
 
@@ -124,10 +124,12 @@ def landing_schema_drift(spark: SparkSession, tables: str) -> DataFrame:
     its measured size allows.
     """
     lines = feed_files(read_table(spark, tables, LANDING_LINES)).where(~blank_line())
-    objects = lines.select("folder", "file_name", F.try_parse_json("line").alias("v")).where(
-        F.schema_of_variant("v").startswith("OBJECT")
-    )
-    fields = objects.select("folder", "file_name", F.explode(F.col("v").cast("map<string,variant>")).alias("field", "value"))
+    objects = lines.where(decode_line(F.col("line")).isNotNull())
+    wrapped = F.concat(F.lit('{"v":'), F.col("line"), F.lit("}"))
+    values = F.from_json(wrapped, "v map<string,variant>", {"allowSingleQuotes": "false"})["v"]
+    # Of a repeated key the first value counts.
+    names = objects.select("folder", "file_name", values.alias("values")).select("*", F.explode(F.array_distinct(F.map_keys("values"))).alias("field"))
+    fields = names.select("folder", "file_name", "field", F.element_at("values", F.col("field")).alias("value"))
     present = fields.groupBy("folder", "file_name", "field", json_kind("value").alias("kind")).agg(
         F.count(F.lit(1)).alias("lines")
     )

@@ -13,9 +13,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitlake.operators.attribution import REPORT_COLUMNS, attribute_searches, daily_report, searches_by_location
+from visitlake.operators.attribution import PLACE, REPORT_COLUMNS, attribute_searches, daily_report, searches_by_location
 from visitlake.operators.clean import clean_searches, clean_visits
-from visitlake.operators.latest import daily_max_time, latest_per_group
+from visitlake.operators.days import on_days, touched_days
+from visitlake.operators.latest import VISITOR_DAY, daily_max_time, latest_per_group
 from visitlake.operators.quality import approx_hot_keys, assert_reconciled, count_rows, hot_keys
 from visitlake.plans.star import STAR_CTES, build_star, location_dimension, star_counts
 from visitlake.plans.tables import (
@@ -29,13 +30,14 @@ from visitlake.plans.tables import (
     clean_searches_sql,
     clean_visits_sql,
     latest_select,
+    pending_rows,
     raw_with_pending,
     read_table,
     searches,
     visits,
 )
 from visitlake.session import work_dir
-from visitlake.sources.sinks import read_report_csv, write_report_csv
+from visitlake.sources.sinks import read_report_csv, write_report_csv, write_table
 
 # Days shown by the short report unless others are asked for.
 REPORT_DATES = (
@@ -107,7 +109,10 @@ def latest_visit_join_back(spark: SparkSession, tables: str) -> DataFrame:
 
 def attributed_searches(spark: SparkSession, tables: str) -> DataFrame:
     """Every search with the place of each latest same-day visit, unmatched kept."""
-    latest = latest_per_group(visits(spark, tables))
+    # Stored first: Spark splits a visitor with very many searches only where plain tables join.
+    path = work_dir(spark, "latest_visits")
+    write_table(latest_per_group(visits(spark, tables)).select(*VISITOR_DAY, *PLACE), path)
+    latest = spark.read.parquet(path)
     located = attribute_searches(searches(spark, tables), latest)
     return located.select("request_id", "visitor_id", "date_time", "date", "country", "region")
 
@@ -116,7 +121,7 @@ def report_for_dates(spark: SparkSession, tables: str, dates=REPORT_DATES) -> Da
     """The report restricted to a few days.
 
     Only same-day visits locate a search, so both feeds are filtered on the
-    day before the window and the join; the filter reaches the scans.
+    day before the window and the join.
     """
     wanted = [d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d)) for d in dates]
     cv = visits(spark, tables).where(F.col("date").isin(wanted))
@@ -243,9 +248,11 @@ def changed_dates(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def affected_report_dates(spark: SparkSession, tables: str) -> DataFrame:
     """Report days that ingesting the waiting landing files would change."""
-    before = report_by_natural_keys(visits(spark, tables), searches(spark, tables))
-    cv = clean_visits(raw_with_pending(spark, tables, "visitors"))
-    cs = clean_searches(raw_with_pending(spark, tables, "searches"))
+    new = pending_rows(spark, tables)
+    days = on_days(touched_days(clean_visits(new.where("feed = 'visitors'")), clean_searches(new.where("feed = 'searches'"))))
+    before = report_by_natural_keys(visits(spark, tables).where(days), searches(spark, tables).where(days))
+    cv = clean_visits(raw_with_pending(spark, tables, "visitors")).where(days)
+    cs = clean_searches(raw_with_pending(spark, tables, "searches")).where(days)
     return changed_dates(before, report_by_natural_keys(cv, cs))
 
 

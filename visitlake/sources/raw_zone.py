@@ -9,6 +9,10 @@ file repeatable.  Partition values are read back as text so stamps such as
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,6 +65,17 @@ def read_raw(spark: SparkSession, root: str, feed: str | None = None, more: bool
     return df.select(*RAW_COLUMNS, *([MORE] if more else []))
 
 
-def ingested_files(spark: SparkSession, root: str, feed: str | None = None) -> DataFrame:
-    """Distinct ``(feed, source_file)`` already present in the raw zone (partition columns only)."""
-    return read_raw(spark, root, feed).select("feed", "source_file").distinct()
+def read_stamps(spark: SparkSession, root: str, feeds: Iterable[str], stamps: Iterable[str]) -> DataFrame:
+    """All raw-zone rows of some feeds and batch stamps; empty if there are none.
+
+    Only the folders of these stamps are listed, however many the zone has.
+    """
+    # Spark escapes some characters in folder names; a star stands for either form.
+    names = {re.sub("[^0-9A-Za-z]", "*", s) or "__HIVE_DEFAULT_PARTITION__" for s in stamps}
+    folders = f"{root.rstrip('/')}/feed={{{','.join(sorted(set(feeds)))}}}/batch={{{','.join(sorted(names))}}}"
+    try:
+        return spark.read.schema(raw_schema()).option("basePath", root).parquet(folders)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], raw_schema())
