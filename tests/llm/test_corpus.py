@@ -161,6 +161,22 @@ def test_shared_passages_leave_all_but_the_first_document(docs, texts, empty):
     assert line_chunks.with_remaining(empty).count() == 0
 
 
+def test_short_shared_passages_leave_later_documents(spark):
+    rows, expected = [], {}
+    for n in range(1, 7):
+        passage = [prose(100 * n + i, 9) for i in range(n)]
+        for k, (before, after) in enumerate([(2, 2), (3, 1), (1, 0), (0, 2)]):
+            own = [prose(5000 + 100 * n + 10 * k + i, 9) for i in range(before + after)]
+            rows.append((10 * n + k, "\n".join([*own[:before], *passage, *own[before:]])))
+            gone = n if k and n > 1 else 0  # a single repeated line stays
+            left = "".join(f"{line}\n" for line in own) if gone else rows[-1][1]
+            expected[10 * n + k] = (left.rstrip("\n"), before + n + after, gone)
+    rows += [(100, "a\na\na"), (101, "b\nb\nb\nb\n"), (102, "\n")]
+    expected |= {100: ("a\na\na", 3, 0), 101: ("b\nb", 4, 2), 102: ("", 1, 0)}
+    found = line_chunks.with_remaining(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)).collect()
+    assert {r["doc_id"]: (r["remaining"]["text"].rstrip("\n"), *r["remaining"][1:]) for r in found} == expected
+
+
 def test_mix_meets_its_targets(docs, texts, empty):
     rows = mixing.mix(docs).collect()
     assert len(rows) == len(texts)

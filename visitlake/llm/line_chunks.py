@@ -1,129 +1,114 @@
 """Remove passages of several lines that the corpus repeats.
 
-Texts are cut into chunks of lines.  Where a chunk ends depends only on the
-hashes of its last two lines, so a shared passage is cut alike wherever it
-stands.  Chunks found in more than one place are compared byte by byte, and
-all but the first copy are removed.
+Every two neighbouring lines of a text are taken together, so the pairs
+overlap and a shared passage has the same pairs wherever it stands.  Pairs
+found in more than one place are compared byte by byte, and the lines of all
+but the first copy are removed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitlake.llm.storage import stored
 from visitlake.llm.wordhash import BYTE_VALUES, stretch_hashes, text_blocks
 
-#: Lines of a chunk, on average.
-LINES = 4
-
 
-def chunks(data: np.ndarray, offsets: np.ndarray) -> list[list[tuple[int, int, int, int]]]:
-    """The chunks of each text: hash, first byte, end and number of lines.
+def line_pairs(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, list[int]]]:
+    """The lines of each text: bytes, where each line begins, then ends, where it ends without its line feed, and hashes.
 
-    Lines end with their line feed.  A chunk ends after two lines whose common
-    hash says so, or with the text.
+    Each line but the last has the hash of itself and the next line.  The line
+    feed after the second doesn't count, as the end of a text may lack it.
     """
-    breaks = np.union1d(np.flatnonzero(data == 0x0A) + 1, offsets)
-    starts, ends = breaks[:-1], breaks[1:]
-    hashes = stretch_hashes(BYTE_VALUES[data], starts, ends)
-    if not len(hashes):
-        return [[] for _ in offsets[1:]]
-    pairs = stretch_hashes(hashes, np.arange(len(hashes) - 1), np.arange(2, len(hashes) + 1))
-    last = np.zeros(len(hashes), bool)
-    last[1:] = pairs % np.uint64(LINES) == 0
-    first_lines = np.searchsorted(starts, offsets)
-    # A text's first line can't end a chunk by the line before it, which isn't its own.
-    last[first_lines[:-1][first_lines[:-1] < len(last)]] = False
-    last[first_lines[1:][first_lines[1:] > 0] - 1] = True
-    chunk_ends = np.flatnonzero(last) + 1
-    chunk_starts = np.concatenate([[0], chunk_ends[:-1]])
-    keys = stretch_hashes(hashes, chunk_starts, chunk_ends).view(np.int64)
-    found = list(zip(keys.tolist(), starts[chunk_starts].tolist(), ends[chunk_ends - 1].tolist(), (chunk_ends - chunk_starts).tolist(), strict=True))
-    bounds = np.searchsorted(chunk_starts, first_lines)
-    return [found[bounds[t] : bounds[t + 1]] for t in range(len(offsets) - 1)]
-
-
-def chunk_keys(texts: pa.Array) -> pa.Array:
-    """Hashes of each text's chunks that have more than one line."""
-    rows = [[key for key, *_, lines in own if lines > 1] for _, data, offsets in text_blocks(texts) for own in chunks(data, offsets)]
-    return pa.array(rows, pa.list_(pa.int64()))
-
-
-def chunk_texts(texts: pa.Array, wanted: pa.Array) -> pa.Array:
-    """Hash and bytes of those chunks of each text whose hashes are wanted."""
+    for _, data, offsets in text_blocks(texts):
+        breaks = np.union1d(np.flatnonzero(data == 0x0A) + 1, offsets)
+        ends = breaks[1:] - (data[breaks[1:] - 1] == 0x0A)
+        keys = stretch_hashes(BYTE_VALUES[data], breaks[:-2], ends[1:]).view(np.int64)
+        for a, b in pairwise(np.searchsorted(breaks, offsets).tolist()):
+            yield data, breaks[a : b + 1], ends[a:b], keys[a : max(a, b - 1)].tolist()
+
+
+def pair_keys(texts: pa.Array) -> pa.Array:
+    """Hashes of each text's pairs of lines."""
+    return pa.array([keys for *_, keys in line_pairs(texts)], pa.list_(pa.int64()))
+
+
+def pair_texts(texts: pa.Array, wanted: pa.Array) -> pa.Array:
+    """Hash and bytes of those pairs of each text whose hashes are wanted; equal ones come once."""
     rows = []
-    for row, data, offsets in text_blocks(texts):
-        for t, own in enumerate(chunks(data, offsets)):
-            keys = {*(wanted[row + t].as_py() or ())}
-            rows.append({key: {"chunk": key, "bytes": data[a:b].tobytes()} for key, a, b, lines in own if lines > 1 and key in keys}.values())
-    return pa.array([list(r) for r in rows], pa.list_(pa.struct([("chunk", pa.int64()), ("bytes", pa.binary())])))
+    for (data, breaks, ends, keys), some in zip(line_pairs(texts), wanted, strict=True):
+        some = {*(some.as_py() or ())}
+        found = {(key, data[breaks[i] : ends[i + 1]].tobytes()) for i, key in enumerate(keys) if key in some}
+        rows.append([{"pair": key, "bytes": lines} for key, lines in found])
+    return pa.array(rows, pa.list_(pa.struct([("pair", pa.int64()), ("bytes", pa.binary())])))
 
 
 def remaining(texts: pa.Array, repeated: pa.Array, first: pa.Array) -> pa.Array:
-    """Each text without its ``repeated`` chunks, with its lines and those removed.
+    """Each text without the lines of its ``repeated`` pairs, with its lines and those removed.
 
-    Of a chunk that is also in ``first`` the first copy stays.
+    Of a pair that is also in ``first`` the first copy stays.
     """
     rows = []
-    for row, data, offsets in text_blocks(texts):
-        for t, own in enumerate(chunks(data, offsets)):
-            gone, keep_one = {*(repeated[row + t].as_py() or ())}, {*(first[row + t].as_py() or ())}
-            kept, removed = [], 0
-            for key, a, b, lines in own:
-                if lines > 1 and key in gone and key not in keep_one:
-                    removed += lines
-                else:
-                    kept.append(data[a:b].tobytes())
-                    keep_one.discard(key)
-            text = b"".join(kept).decode() if texts[row + t].is_valid else None
-            rows.append({"text": text, "n_lines": sum(c[3] for c in own), "n_removed": removed})
+    for text, (data, breaks, ends, keys), gone, own in zip(texts, line_pairs(texts), repeated, first, strict=True):
+        gone, own = {*(gone.as_py() or ())}, {*(own.as_py() or ())}
+        keeps, kept_at = np.ones(len(ends), bool), {}
+        for i, key in enumerate(keys):
+            # Of three equal lines the last two are no second copy: they overlap the first.
+            if key in gone and not (key in own and kept_at.setdefault(key, i) >= i - 1):
+                keeps[i : i + 2] = False
+        kept = b"".join(data[breaks[i] : breaks[i + 1]].tobytes() for i in np.flatnonzero(keeps))
+        rows.append({"text": kept.decode() if text.is_valid else None, "n_lines": len(ends), "n_removed": int((~keeps).sum())})
     return pa.array(rows, pa.struct([("text", pa.string()), ("n_lines", pa.int64()), ("n_removed", pa.int64())]))
 
 
-def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``repeated`` and ``first``: the chunks of each document that occur elsewhere too.
+def repeated_pairs(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``repeated`` and ``first``: the pairs of lines of each document that occur elsewhere too.
 
     ``first`` has those of which the document holds the first copy.
     """
-    keys = F.arrow_udf(chunk_keys, "array<bigint>").asNondeterministic()
-    # One short row for each chunk; the texts stay where they are.
-    places = stored(docs.select("doc_id", F.explode(keys("text")).alias("chunk")), "chunks")
-    counted = places.groupBy("chunk").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first"))
-    several = stored(counted.where("copies > 1").drop("copies"), "chunks")
+    keys = F.arrow_udf(pair_keys, "array<bigint>").asNondeterministic()
+    # One short row for each pair; the texts stay where they are.
+    places = stored(docs.select("doc_id", F.explode(keys("text")).alias("pair")), "line-pairs")
+    counted = places.groupBy("pair").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first"))
+    several = stored(counted.where("copies > 1").drop("copies"), "line-pairs")
 
     def by_document(chosen: DataFrame) -> DataFrame:
-        own = F.when(F.col("doc_id") == F.col("first"), F.col("chunk"))
-        held = places.join(chosen, "chunk").groupBy("doc_id")
-        return held.agg(F.collect_set("chunk").alias("repeated"), F.collect_set(own).alias("first"))
+        own = F.when(F.col("doc_id") == F.col("first"), F.col("pair"))
+        held = places.join(chosen, "pair").groupBy("doc_id")
+        return held.agg(F.collect_set("pair").alias("repeated"), F.collect_set(own).alias("first"))
 
-    # Equal hashes may still hide different lines: such chunks are left alone.
-    read = F.arrow_udf(chunk_texts, "array<struct<chunk: bigint, bytes: binary>>").asNondeterministic()
+    # Equal hashes may still hide different lines: such pairs are left alone.
+    read = F.arrow_udf(pair_texts, "array<struct<pair: bigint, bytes: binary>>").asNondeterministic()
     held = docs.select("doc_id", "text").join(by_document(several).select("doc_id", "repeated"), "doc_id")
     copies = held.select(F.explode(read("text", "repeated")).alias("c")).select("c.*").distinct()
-    alike = copies.groupBy("chunk").count().where("count = 1").select("chunk")
-    return stored(by_document(several.join(alike, "chunk")), "chunks")
+    alike = copies.groupBy("pair").count().where("count = 1").select("pair")
+    return stored(by_document(several.join(alike, "pair")), "line-pairs")
 
 
 def with_remaining(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add the column ``remaining`` to documents: ``text``, ``n_lines`` and ``n_removed``.
 
-    ``docs`` has ``doc_id`` and ``text``.  The first copy of a chunk is the
-    one in the document with the smallest id, and there the topmost.  Single
-    lines are never removed.  A missing text stays missing; a text that only
+    ``docs`` has ``doc_id`` and ``text``.  Every run of two or more lines
+    that stands elsewhere too is removed, but for its first copy: the one in the
+    document with the smallest id, and there the topmost.  A single line that is
+    repeated between others stays.  A missing text stays missing; a text that only
     repeats others becomes empty.  Documents without an id keep their texts;
     rows with the same id count as one document.
     """
-    found = repeated_chunks(docs.select("doc_id", "text").where("doc_id is not null"))
+    found = repeated_pairs(docs.select("doc_id", "text").where("doc_id is not null"))
     found = found.select("doc_id", F.col("repeated").alias("_repeated"), F.col("first").alias("_first"))
     cut = F.arrow_udf(remaining, "struct<text: string, n_lines: bigint, n_removed: bigint>").asNondeterministic()
     return docs.join(found, "doc_id", "left").withColumn("remaining", cut("text", "_repeated", "_first")).drop("_repeated", "_first")
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
-    """The documents with their repeated chunks removed; all columns keep their names and order."""
+    """The documents with their repeated passages removed; all columns keep their names and order."""
     packed = docs.select("doc_id", "text", F.struct(*[docs[c] for c in docs.columns]).alias("document"))
     cut = with_remaining(packed)
     return cut.select(F.col("document").withField("text", F.col("remaining.text")).alias("document")).select("document.*")
