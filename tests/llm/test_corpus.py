@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from visitlake.llm import (
     decontamination,
     line_chunks,
@@ -177,6 +178,13 @@ def test_short_shared_passages_leave_later_documents(spark):
     assert {r["doc_id"]: (r["remaining"]["text"].rstrip("\n"), *r["remaining"][1:]) for r in found} == expected
 
 
+def test_pipeline_leaves_no_scraps_of_copies(spark):
+    copied = ["\n".join(prose(7000 + 10 * i + k, 9) for k in range(10)) for i in range(20)]
+    rows = [(i, copied[i % 20], "en", "a", None) for i in range(40)]
+    found = by_id(corpus_pipeline.drop_repeated_lines(spark, spark.createDataFrame(rows, DOCS), ""))
+    assert [found[i]["text"] for i in range(40)] == [*copied, *[""] * 20]
+
+
 def test_mix_meets_its_targets(docs, texts, empty):
     rows = mixing.mix(docs).collect()
     assert len(rows) == len(texts)
