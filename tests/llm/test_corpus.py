@@ -255,3 +255,13 @@ def test_nearest_vectors(spark):
         hits += len({*near} & {*np.lexsort((np.arange(600), -np.round(scores, 9)))[:20].tolist()})
     assert hits >= 0.9 * 20 * len(found)
     assert neighbours.nearest(table.limit(0), table["vec_id"] % 20 == 0).count() == 0
+
+
+def test_vectors_are_compared_with_those_of_their_length(spark):
+    draw = np.random.default_rng(9)
+    rows = [(i, draw.normal(size=3 if i in (20, 21) else 4).tolist()) for i in range(30)] + [(40, [float("nan")] * 9), (41, [0.0] * 7)]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>")
+    found: dict[int, set] = {}
+    for row in neighbours.nearest(table, table["vec_id"] % 20 == 0, k=30).collect():
+        found.setdefault(row["query_id"], set()).add(row["vec_id"])
+    assert found == {0: {*range(1, 30)} - {20, 21}, 20: {21}}

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import heapq
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -105,13 +106,20 @@ def nearest(
     clustered data needs far fewer.
 
     Vectors that are missing or all zero, or have missing or infinite
-    components, take no part, nor do rows without an id or vectors of another
-    length than the longest.  Repeated rows count once.  Other columns are ignored.
+    components, take no part, nor do rows without an id.  Vectors are compared
+    with those of their own length.  Repeated rows count once.  Other columns are ignored.
     """
-    length = vectors.agg(F.max(F.size("embedding"))).head()[0] or 0
-    valid = vectors.where(usable(F.col("embedding")) & (F.size("embedding") == length) & F.col("vec_id").isNotNull())
+    valid = vectors.where(usable(F.col("embedding")) & F.col("vec_id").isNotNull())
     valid = valid.select("vec_id", "embedding", F.coalesce(is_query, F.lit(False)).alias("asks")).dropDuplicates(["vec_id"])
     valid = stored(valid, "vectors")
+    size = F.size("embedding")
+    lengths = [row[0] for row in valid.select(size).distinct().collect()]
+    found = [nearest_of_length(valid.where(size == length), k, trees, share, leaf) for length in lengths or [0]]
+    return reduce(DataFrame.union, found)
+
+
+def nearest_of_length(valid: DataFrame, k: int, trees: int, share: float, leaf: int) -> DataFrame:
+    """The nearest vectors among equally long ones; ``valid`` has ``vec_id``, ``embedding`` and ``asks``."""
     # Of equal vectors only the k + 1 smallest ids can be among a query's k nearest.
     first = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
     index = stored(valid.withColumn("nth", first).where(F.col("nth") <= k + 1).select("vec_id", "embedding"), "vectors")
@@ -121,7 +129,7 @@ def nearest(
     levels = min(MOST_LEVELS, max(0, int(np.ceil(np.log2(max(count, 1) / leaf)))))
     sample = index.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("embedding").toArrow()["embedding"]
     forest = grow(matrix(sample) if count else np.zeros((1, 1)), trees if levels else 1, levels)
-    sent = vectors.sparkSession.sparkContext.broadcast(forest)
+    sent = valid.sparkSession.sparkContext.broadcast(forest)
     leaves = len(forest.planes) << levels
     visits = max(1, round(share * leaves))
 
