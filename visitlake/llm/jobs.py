@@ -20,6 +20,7 @@ from visitlake.llm import (
     personal_data_scan,
     repeated_text,
     secret_scan,
+    sharding,
     similar_texts,
     token_counts,
     toxicity,
@@ -82,3 +83,13 @@ def repeated_lines(spark: SparkSession, tables: str) -> DataFrame:
 def repeated_strings(spark: SparkSession, tables: str) -> DataFrame:
     """What every document repeats of earlier ones, by strings of 50 bytes."""
     return repeated_text.with_removed(table(spark, tables, "documents"))
+
+
+def shards(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's place in one of 24 shards of equal document counts."""
+    text = F.coalesce("text", F.lit(""))
+    docs = table(spark, tables, "documents").select(
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32")
+    )
+    placed = sharding.with_shards(docs, 24)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
