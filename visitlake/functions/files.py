@@ -36,3 +36,8 @@ def stamp_date(stamp: ColumnLike) -> Column:
     """The stamp as a date when it is eight digits forming a valid yyyyMMdd."""
     s = as_col(stamp)
     return F.when(s.rlike(r"^[0-9]{8}\z"), F.try_to_date(s, "yyyyMMdd"))
+
+
+def decoded_path(path: ColumnLike) -> Column:
+    """A file's path as it is on disk; Spark gives it as in a web address, but keeps plus signs."""
+    return F.url_decode(F.replace(as_col(path), F.lit("+"), F.lit("%2B")))

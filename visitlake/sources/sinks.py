@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 # Schema of the daily search report as stored in CSV.
 REPORT_SCHEMA = "date date, country string, region string, count bigint"
@@ -62,3 +63,10 @@ def write_range_layout(df: DataFrame, path: str, key: str, files: int = 20) -> N
 def write_table(df: DataFrame, path: str) -> None:
     """Store a table as Parquet, replacing an earlier copy at ``path``."""
     df.write.mode("overwrite").option("compression", "snappy").parquet(path)
+
+
+def write_counted(df: DataFrame, path: str) -> int:
+    """Store a table at the new folder ``path`` and return its row count, taken during the write."""
+    seen = Observation()
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+    return seen.get["rows"]
