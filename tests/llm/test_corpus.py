@@ -188,7 +188,7 @@ def test_pipeline_leaves_no_scraps_of_copies(spark):
 def test_mix_meets_its_targets(docs, texts, empty):
     rows = mixing.mix(docs).collect()
     assert len(rows) == len(texts)
-    assert [tuple(r) for r in mixing.mix(docs).collect()] == [tuple(r) for r in rows]
+    assert sorted(tuple(r) for r in mixing.mix(docs.repartition(5)).collect()) == sorted(tuple(r) for r in rows)
     sources = {}
     for row in rows:
         assert 0 <= row["taken"] <= 2 * row["size"]
@@ -199,7 +199,10 @@ def test_mix_meets_its_targets(docs, texts, empty):
         assert abs(sum(r["taken"] for r in own) - own[0]["target"]) < 1
         assert own[0]["target"] <= 2 * own[0]["source_size"]
     assert abs(sum(own[0]["target"] for own in sources.values()) - 1.5 * total) < 1
-    assert mixing.in_training_order(docs.withColumnRenamed("lang", "moment")).columns[-1] == "moment"
+    ordered = mixing.in_training_order(docs.withColumnRenamed("lang", "moment"))
+    assert ordered.columns == ["doc_id", "text", "document_moment", "source", "n_chars", "moment"]
+    moments = [row["moment"] for row in ordered.collect()]
+    assert moments == sorted(moments) and len(moments) == sum(len(row["moments"]) for row in rows)
     assert mixing.mix(empty).count() == 0
 
 
@@ -265,3 +268,24 @@ def test_vectors_are_compared_with_those_of_their_length(spark):
     for row in neighbours.nearest(table, table["vec_id"] % 20 == 0, k=30).collect():
         found.setdefault(row["query_id"], set()).add(row["vec_id"])
     assert found == {0: {*range(1, 30)} - {20, 21}, 20: {21}}
+
+
+def test_the_whole_pipeline(spark, scratch):
+    insult = "grobat snurf plonkard"  # made up
+    item = prose(4000, 40)
+    toxic = {i: f"{prose(i, 60)} {insult}" for i in range(0, 400, 4)}
+    rows = [(i, toxic.get(i, prose(i, 80)), "en", "ab"[i % 2], 1) for i in range(400)]
+    passage = "\n".join(prose(5000 + i, 12) for i in range(6))
+    rows += [(1000 + i, f"{prose(6000 + i, 80)}\n{passage}", "en", "a", 1) for i in range(5)]
+    rows += [(2000 + i, prose(7000, 100) + f" end{i}", "en", "b", 1) for i in range(5)]
+    rows += [(3000, f"{prose(8000, 60)} {item}", "en", "a", 1), (3001, None, None, None, None), (3002, "", "en", "a", 0)]
+    spark.createDataFrame(rows, DOCS).repartition(3).write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(i, int(i in toxic)) for i in range(400)], "doc_id bigint, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    spark.createDataFrame([(1, item)], "item_id int, text string").write.parquet(f"{scratch}/benchmark.parquet")
+
+    found: dict[int, set] = {}
+    for row in corpus_pipeline.run(spark, scratch).collect():
+        found.setdefault(row["doc_id"], set()).add(row["text"])
+    assert len({*toxic} & {*found}) <= 5 and len({*range(400)} - {*toxic} - {*found}) <= 5
+    assert found[1000] == {rows[400][1]} and all(found[i] == {f"{prose(5000 + i, 80)}\n"} for i in range(1001, 1005))
+    assert 2000 in found and not {*found} & {2001, 2002, 2003, 2004, 3000}

@@ -44,9 +44,9 @@ def benchmark_overlap(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, tables: str) -> DataFrame:
-    """What a training run takes of every document, by the default curriculum."""
+    """What a training run takes of every document, by the default curriculum, sorted by when it first reaches them."""
     plan = mixing.mix(table(spark, tables, "documents"))
-    return plan.withColumn("moment", F.get("moments", F.lit(0))).drop("moments")
+    return plan.withColumn("moment", F.get("moments", F.lit(0))).drop("moments").orderBy(F.asc_nulls_last("moment"), "doc_id")
 
 
 def secrets(spark: SparkSession, tables: str) -> DataFrame:

@@ -79,7 +79,7 @@ def mix(
     most: float = 2.0,
     carry: Sequence[str] = (),
 ) -> DataFrame:
-    """Plan how a training run takes the documents, sorted by when it first reaches them.
+    """Plan how a training run takes the documents.
 
     ``docs`` needs ``doc_id``, ``text`` and ``source``.  The result has one row
     per row of ``docs``:
@@ -125,28 +125,24 @@ def mix(
         at = moment(begin / F.col("target"), F.col("schedule.start"), F.col("schedule.end"))
         copies.append(F.struct(words.alias("words"), F.when(words > 0, at).alias("moment")))
     taken = F.filter(F.array(*copies), lambda c: c["words"] > 0)
-    return (
-        placed.withColumn("copies", taken)
-        .select(
-            "doc_id",
-            "size",
-            "source_size",
-            "target",
-            F.aggregate("copies", F.lit(0).cast("long"), lambda sum_, c: sum_ + c["words"]).alias("taken"),
-            F.transform("copies", lambda c: c["moment"]).alias("moments"),
-            *([F.col("document").dropFields("_").alias("document")] if carry else []),
-        )
-        .orderBy(F.get("moments", F.lit(0)).asc_nulls_last(), "doc_id")
+    return placed.withColumn("copies", taken).select(
+        "doc_id",
+        "size",
+        "source_size",
+        "target",
+        F.aggregate("copies", F.lit(0).cast("long"), lambda sum_, c: sum_ + c["words"]).alias("taken"),
+        F.transform("copies", lambda c: c["moment"]).alias("moments"),
+        *([F.col("document").dropFields("_").alias("document")] if carry else []),
     )
 
 
 def in_training_order(docs: DataFrame) -> DataFrame:
     """The documents as the default curriculum takes them: one row per copy, sorted by ``moment``.
 
-    All columns of ``docs`` are kept, but for one named ``moment``, whose place
-    the time of each copy (0 to 1) takes.
+    ``moment`` is the time of each copy (0 to 1).  All columns of ``docs`` are
+    kept; one that is named ``moment`` already becomes ``document_moment``.
     """
     plan = mix(docs, carry=docs.columns)
     copies = plan.select("document", F.explode("moments").alias("moment"))
-    others = [F.col("document")[c].alias(c) for c in docs.columns if c.lower() != "moment"]
+    others = [F.col("document")[c].alias(f"document_{c}" if c.lower() == "moment" else c) for c in docs.columns]
     return copies.select(*others, "moment").orderBy("moment")
