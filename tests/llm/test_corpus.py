@@ -67,6 +67,10 @@ def test_tokens_are_those_of_the_tokenizer(docs, texts, empty):
     counter = token_counts.TokenCounter(*token_counts.read_merges(path))
     for text in ("a   b \n\n c", "<|endoftext|>x<|endoftext|><|end", "it's 12 o'clock!!", "  　z\x1c"):
         assert counter.count(text) == len(judge.encode(text, add_special_tokens=False).ids)
+    draw = random.Random(1)
+    for _ in range(5000):  # white space of all kinds, next to blanks
+        text = "".join(draw.choice([" ", " ", "\t", "\n", "\u00a0", "\u3000", "\x1c", "\x85", "a", "b'", "1", "."]) for _ in range(draw.randint(1, 12)))
+        assert counter.count(text) == len(judge.encode(text, add_special_tokens=False).ids), repr(text)
     assert token_counts.count_tokens(empty, path).count() == 0
 
 
@@ -241,6 +245,15 @@ def test_toxicity_on_held_out_texts(spark, empty):
     assert toxicity.score_documents(docs, labels.limit(0)).agg({"score": "max"}).head()[0] < 0.01
 
 
+def test_label_model_overrules_wrong_labels():
+    draw = np.random.default_rng(2)
+    truth = draw.random(2000) < 0.2
+    wrong = draw.random(2000) < 0.05
+    voters = [truth ^ wrong, *(draw.random(2000) < np.where(truth, 0.6, 0.02) for _ in range(12))]
+    chance = toxicity.label_model(np.stack(voters, axis=1).astype(float))
+    assert ((chance > 0.5) == truth)[wrong].mean() > 0.9 and ((chance > 0.5) == truth)[~wrong].mean() > 0.99
+
+
 def test_nearest_vectors(spark):
     draw = np.random.default_rng(8)
     vectors = draw.normal(size=(600, 16)).astype(np.float32)

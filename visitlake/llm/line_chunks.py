@@ -96,8 +96,9 @@ def with_remaining(docs: DataFrame, text: str = "text") -> DataFrame:
 
     ``docs`` has ``doc_id`` and ``text``.  Every run of two or more lines
     that stands elsewhere too is removed, but for its first copy: the one in the
-    document with the smallest id, and there the topmost.  A single line that is
-    repeated between others stays.  A missing text stays missing; a text that only
+    document with the smallest id, and there the topmost.  So each removed line
+    still stands in an earlier place, though parts of a passage may be left in
+    different documents.  A single line that is repeated between others stays.  A missing text stays missing; a text that only
     repeats others becomes empty.  Documents without an id keep their texts;
     rows with the same id count as one document.
     """

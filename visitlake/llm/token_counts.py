@@ -21,6 +21,10 @@ PIECE = regex.compile(
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 
+#: A blank beside other white space, which may share a piece with it, and blanks that begin a piece for certain.
+TOUCHING = regex.compile(r" \s|\s ")
+APART = regex.compile(r"(?<=\S) (?=\S)")
+
 #: Most words whose counts a worker remembers, and their greatest length.
 REMEMBERED, REMEMBERED_LENGTH = 1_500_000, 40
 
@@ -114,10 +118,7 @@ class TokenCounter:
         parts = self.special.split(text)
         total = len(parts) - 1
         for part in parts:
-            if "  " in part:  # neighbouring spaces share a piece
-                total += self.count_part(part)
-                continue
-            first, *words = part.split(" ")
+            first, *words = APART.split(part) if TOUCHING.search(part) else part.split(" ")
             total += self.count_part(first)
             counts = list(map(self.known.get, words))
             if None in counts:

@@ -170,6 +170,11 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
     fitted, base = linear_fit(rows[kept], place[columns[kept]], len(used), chance)
     weights = np.zeros(1 << FEATURE_BITS)
     weights[used] = fitted
+    # The sample may have more toxic texts than their share of all labels, which the intercept makes up for.
+    held = {row["toxic"]: row["count"] for row in marked.where("toxic in (0, 1)").groupBy("toxic").count().collect()}
+    sampled = np.bincount(toxic.astype(int), minlength=2)
+    if sampled.all():
+        base += np.log(held[1] / held[0] * sampled[0] / sampled[1])
     return Model(weights, base)
 
 
