@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visitlake.llm.spans import SPAN, Kind, digits, in_order, listed, with_spans
+from visitlake.llm.spans import SPAN, Kind, apart, digits, in_order, listed, with_spans
 from visitlake.llm.storage import stored
 
 BYTE = "(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
@@ -49,8 +49,8 @@ KINDS = (
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", has_digits(9, 15), mark="+"),
 )
 
-#: Anything that could be an identifier: a word with at least four digits in it.
-IDENTIFIER = Kind("learned", r"(?<![\w.@+-])(?=[^0-9\s]*+(?:[0-9][^0-9\s]*+){4})[\w+-](?:[\w.@/+-]*[\w])?+")
+#: Anything that could be an identifier: a word with at least four digits in it, not too far apart.
+IDENTIFIER = Kind("learned", r"(?<![\w.@+-])(?=(?:[A-Za-z_.@/+-]{0,64}+[0-9]){4})[\w+-](?:[\w.@/+-]*[\w])?+")
 
 #: The last two words before a value, without punctuation or line breaks between them and it.
 LEADING = r"(\p{L}++[^\p{L}\n]{1,3}+\p{L}++)[^\p{L}\p{N}\n]{1,4}$"
@@ -100,11 +100,8 @@ def find_personal_data(
     names = [k.name for k in KINDS]
     spans = with_spans(docs.select("doc_id", "text"), [*KINDS, IDENTIFIER])
 
-    def apart(span: Column) -> Column:
-        return ~F.exists(F.concat(*names), lambda known: (known["start"] < span["end"]) & (span["start"] < known["end"]))
-
     # The row number is written with the spans, so it stays the same however often they are read.
-    found = stored(spans.withColumn("learned", F.filter("learned", apart)).withColumn("row", F.monotonically_increasing_id()), "personal-data")
+    found = stored(spans.withColumn("learned", apart(F.col("learned"), F.concat(*names))).withColumn("row", F.monotonically_increasing_id()), "personal-data")
 
     def sightings(spans: Column, seed: int) -> DataFrame:
         seen = found.select("row", F.explode(spans).alias("span"))

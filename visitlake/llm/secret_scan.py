@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visitlake.llm.spans import SPAN, Kind, in_order, listed, with_spans
+from visitlake.llm.spans import SPAN, Kind, apart, in_order, listed, with_spans
 from visitlake.llm.storage import stored
 
 ASSIGNED = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -151,11 +151,7 @@ def find_secrets(docs: DataFrame, false_share: float = 0.05) -> DataFrame:
     names = [k.name for k in KINDS]
     by_form = with_spans(docs.select("doc_id", "text"), [*KINDS, RANDOM])
 
-    def apart(span: Column) -> Column:
-        clash = F.exists(F.concat(*names), lambda known: (known["start"] < span["end"]) & (span["start"] < known["end"]))
-        return ~clash
-
-    open_ = by_form.withColumn("random", F.filter("random", apart))
+    open_ = by_form.withColumn("random", apart(F.col("random"), F.concat(*names)))
     # Stored, so that the texts are read once for both the classes and the result.
     found = stored(open_.withColumn("random", judged(F.col("random"))), "secrets")
     limits = class_limits(found.select(F.explode("random").alias("r")).select("r.*"), false_share)

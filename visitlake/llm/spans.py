@@ -17,6 +17,8 @@ SPAN = "struct<start: bigint, kind: int, end: bigint, name: string, value: strin
 
 #: Characters kept of the text before a span.
 CONTEXT = 48
+#: Results that are gathered in one list before it is put aside.
+PART = 64
 
 
 @dataclass(frozen=True)
@@ -34,20 +36,62 @@ class Kind:
         return F.filter(spans, lambda span: self.keep(span["value"]))
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed only once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def running(items: Column, start: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """``step(state, item)`` for each item, where ``state`` is the result for the item before, at first ``start``.
+
+    Every step copies the list of results, so it is kept short: the items go
+    through in parts, whose lists are joined at the end.
+    """
+
+    def parts(items: Column) -> Column:
+        last = F.floor((F.size(items) - 1) / PART).cast("int")
+        return F.transform(F.sequence(F.lit(0), F.greatest(last, F.lit(0))), lambda k: F.slice(items, k * PART + 1, F.lit(PART)))
+
+    def add(seen: Column, item: Column) -> Column:
+        return once(step(seen["state"], item), lambda state: F.struct(state.alias("state"), F.concat(seen["results"], F.array(state)).alias("results")))
+
+    def add_part(seen: Column, part: Column) -> Column:
+        first = F.struct(seen["state"].alias("state"), F.slice(F.array(start), 1, 0).alias("results"))
+        joined = lambda done: F.struct(done["state"].alias("state"), F.concat(seen["parts"], F.array(done["results"])).alias("parts"))
+        return F.aggregate(part, first, add, joined)
+
+    nothing = F.struct(start.alias("state"), F.slice(F.array(F.array(start)), 1, 0).alias("parts"))
+    return F.aggregate(once(items, parts), nothing, add_part, lambda seen: F.flatten(seen["parts"]))
+
+
 def located(text: Column, matches: Column, pattern: str, kind: int, name: str) -> Column:
     """The spans of all matches of ``pattern``: the text between them tells where they are."""
     pairs = F.zip_with(F.split(text, pattern, -1), matches, lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
 
-    def add(seen: Column, pair: Column) -> Column:
-        start = seen["end"] + F.length(pair["gap"])
-        end = start + F.length(pair["value"])
-        before = F.substring(pair["gap"], -CONTEXT, CONTEXT)
-        span = F.struct(start, F.lit(kind), end, F.lit(name), pair["value"], before).cast(SPAN)
-        return F.struct(end.alias("end"), F.concat(seen["spans"], F.array(span)).alias("spans"))
+    def place(before: Column, pair: Column) -> Column:
+        start = before["end"] + F.length(pair["gap"])
+        words = F.substring(pair["gap"], -CONTEXT, CONTEXT)
+        return F.struct(start, F.lit(kind), start + F.length(pair["value"]), F.lit(name), pair["value"], words).cast(SPAN)
+
+    nothing = F.struct(F.lit(0), F.lit(kind), F.lit(0), F.lit(name), F.lit(""), F.lit("")).cast(SPAN)
+    return running(F.filter(pairs, lambda pair: pair["value"].isNotNull()), nothing, place)
+
+
+def apart(spans: Column, known: Column) -> Column:
+    """Those of ``spans`` that overlap none of the ``known`` ones, in order."""
+    if_known = lambda m, known, other: F.when(m["span"].isNull(), known).otherwise(other)
+    mark = lambda s, span: F.struct(s["start"].alias("start"), s["end"].alias("end"), span.alias("span"))
+    every = F.concat(F.transform(known, lambda s: mark(s, F.lit(None).cast(SPAN))), F.transform(spans, lambda s: mark(s, s)))
+
+    def free(marks: Column) -> Column:
+        # Where the known spans before each mark end, and where those after it start.
+        ends = running(marks, F.lit(0).cast("long"), lambda end, m: if_known(m, F.greatest(end, m["end"]), end))
+        starts = running(F.reverse(marks), F.lit(1 << 62), lambda start, m: if_known(m, m["start"], start))
+        begun = F.zip_with(marks, ends, lambda m, end: F.when(end <= m["start"], m))
+        return F.zip_with(begun, F.reverse(starts), lambda m, start: F.when(m["end"] <= start, m["span"]))
 
-    nothing = F.struct(F.lit(0).cast("long").alias("end"), F.array().cast(f"array<{SPAN}>").alias("spans"))
-    matched = F.filter(pairs, lambda pair: pair["value"].isNotNull())
-    return F.aggregate(matched, nothing, add, lambda seen: seen["spans"])
+    found = F.filter(once(F.array_sort(every), free), lambda span: span.isNotNull())
+    return F.when((F.size(spans) > 0) & (F.size(known) > 0), found).otherwise(spans)
 
 
 def with_spans(docs: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
