@@ -21,10 +21,11 @@ from visitlake.llm.storage import stored
 
 #: The planes are drawn from at most this many vectors, always the same ones.
 SAMPLE = 20_000
-#: Vectors that a leaf should hold, and levels that a tree has at most.
-LEAF, MOST_LEVELS = 4096, 11
+#: Vectors that a leaf should hold, and levels that a tree has at most.  With a fixed number
+#: of leaves a query visits equally many in a table of any size, so what it finds there doesn't grow.
+LEAF, MOST_LEVELS = 4096, 2
 #: Most vectors, and most queries, that a task ranks at a time.
-BLOCK = 16_384
+BLOCK = 32_768
 
 
 @dataclass(frozen=True)
