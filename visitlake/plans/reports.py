@@ -18,6 +18,7 @@ from visitlake.operators.clean import clean_searches, clean_visits
 from visitlake.operators.days import on_days, touched_days
 from visitlake.operators.latest import VISITOR_DAY, daily_max_time, latest_per_group
 from visitlake.operators.quality import approx_hot_keys, assert_reconciled, count_rows, hot_keys
+from visitlake.plans.cleaning import write_curated
 from visitlake.plans.star import STAR_CTES, build_star, location_dimension, star_counts
 from visitlake.plans.tables import (
     CLEAN_CTES,
@@ -129,6 +130,20 @@ def report_for_dates(spark: SparkSession, tables: str, dates=REPORT_DATES) -> Da
     return report_by_natural_keys(cv, cs)
 
 
+def report_of_stored_days(spark: SparkSession, zone: str, dates=REPORT_DATES) -> DataFrame:
+    """The report of a few days from the curated zone at ``zone``; only those days' folders are opened."""
+    wanted = [d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d)) for d in dates]
+    days = [spark.read.parquet(f"{zone}/{feed}").where(F.col("date").isin(wanted)) for feed in ("visitors", "searches")]
+    return report_by_natural_keys(*days)
+
+
+def curated_report_for_dates(spark: SparkSession, tables: str, dates=REPORT_DATES) -> DataFrame:
+    """Store both cleaned feeds by day, then report a few days without reading the others."""
+    zone = work_dir(spark, "curated_report")
+    write_curated(spark, tables, zone)
+    return report_of_stored_days(spark, zone, dates)
+
+
 def report_csv_export(spark: SparkSession, tables: str) -> DataFrame:
     """Export the report as one CSV file with a header and read it back."""
     path = work_dir(spark, "report_csv")
