@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import heapq
 import json
+import re
 
 import pyarrow as pa
 import regex
@@ -21,9 +22,9 @@ PIECE = regex.compile(
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 
-#: A blank beside other white space, which may share a piece with it, and blanks that begin a piece for certain.
-TOUCHING = regex.compile(r" \s|\s ")
-APART = regex.compile(r"(?<=\S) (?=\S)")
+#: White space side by side, which may share a piece, and blanks that begin a piece for certain.
+TOUCHING = re.compile(r"\s\s")
+APART = re.compile(r"(?<=\S) (?=\S)")
 
 #: Most words whose counts a worker remembers, and their greatest length.
 REMEMBERED, REMEMBERED_LENGTH = 1_500_000, 40
