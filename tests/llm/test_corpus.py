@@ -79,17 +79,42 @@ def shingles(text: str | None, n: int) -> frozenset:
     return frozenset(tuple(words[i : i + n]) for i in range(max(len(words) - n + 1, min(len(words), 1))))
 
 
-@pytest.mark.parametrize(("n", "percent"), [(3, 90), (5, 80)])
-def test_similar_documents_link(docs, texts, n, percent):
-    sets = [shingles(t, n) for t in texts]
+def linked(sets: list[frozenset], percent: int) -> list[int]:
+    """The smallest document that each one reaches by links."""
     smallest = list(range(len(sets)))
     for _ in sets:
+        before = smallest.copy()
         for i, a in enumerate(sets):
             for j, b in enumerate(sets):
                 if a and b and 100 * len(a & b) >= percent * len(a | b):
                     smallest[i] = min(smallest[i], smallest[j])
+        if smallest == before:
+            break
+    return smallest
+
+
+@pytest.mark.parametrize(("n", "percent"), [(3, 90), (5, 80)])
+def test_similar_documents_link(docs, texts, n, percent):
+    sets = [shingles(t, n) for t in texts]
     found = by_id(similar_texts.similar_documents(docs, n, str(percent / 100)))
-    assert [(found[i]["n_shingles"], found[i]["component_id"]) for i in range(len(sets))] == [(len(s), c) for s, c in zip(sets, smallest, strict=True)]
+    expected = [(len(s), c) for s, c in zip(sets, linked(sets, percent), strict=True)]
+    assert [(found[i]["n_shingles"], found[i]["component_id"]) for i in range(len(sets))] == expected
+
+
+def test_documents_of_a_frequent_ngram_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(similar_texts, "BLOCK", 7)
+    monkeypatch.setattr(similar_texts, "CELL", 2000)
+    draw, base, texts = random.Random(3), prose(1, 90).split(), []
+    for i in range(60):  # near copies of one text, some too far from each other to link
+        words = base.copy()
+        for _ in range(draw.randint(0, 3)):
+            words[draw.randrange(90)] = f"own{i}"
+        texts.append(" ".join(words))
+    texts += [f"{prose(100 + i, 25)} qu qa qe {prose(200 + i // 2, 60)}" for i in range(40)]
+    draw.shuffle(texts)
+    sets = [shingles(t, 3) for t in texts]
+    found = by_id(similar_texts.similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), 3, "0.9"))
+    assert [found[i]["component_id"] for i in range(len(sets))] == linked(sets, 90)
 
 
 def test_search_finds_the_links_of_a_large_group():

@@ -28,6 +28,8 @@ COUNTERS, SLICES = 1 << 20, 32
 SKETCH = 1024
 #: N-grams that one task searches at a time, and rows with sketches.
 CELL, ROWS = 3_000_000, 200_000
+#: Documents with the same rare n-gram that are compared as one block.
+BLOCK = 4096
 
 
 def ngram_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
@@ -78,7 +80,7 @@ def summaries(docs: DataFrame, n: int, share: Fraction) -> DataFrame:
     """
     counts = docs.sparkSession.sparkContext.broadcast(count_ngrams(docs, n))
 
-    one_in = np.uint64(max(1, int(0.6 / float(1 - share)) if share < 1 else 1))
+    one_in = np.uint64(max(1, int(Fraction(3, 5) / (1 - share)) if share < 1 else 1))
 
     def summarise(texts: pa.Array) -> pa.Array:
         rows = []
@@ -108,15 +110,36 @@ def unlike_any(sets: DataFrame, share: Fraction) -> DataFrame:
     return stored(own.join(sets.select("doc_id", "size"), "doc_id").where(too_many).select("doc_id"), "unlike")
 
 
+def in_cells(rows: DataFrame, group: str, cells: int) -> DataFrame:
+    """Add ``cell`` and ``side`` to rows, by the number of ``blocks`` that their ``group`` takes.
+
+    Groups of one block are spread over so many shared cells.  The documents of
+    a larger one are dealt into its blocks, and there is a cell for each pair
+    of blocks, with side 0 and 1, and for each block alone, with side 0.
+    """
+    zero = F.lit(0).cast("long")
+    dealt = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(zero, F.col("blocks") - 1)))
+    small = F.struct(F.lit(-1).cast("long").alias("group"), F.pmod(F.xxhash64(group), F.lit(cells)).alias("a"), zero.alias("b"))
+    large = F.struct(F.col(group).alias("group"), F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b"))
+    cell = F.when(F.col("blocks") == 1, small).otherwise(large)
+    side = (F.col("block") > F.col("other")).cast("int")
+    return dealt.withColumns({"cell": cell, "side": side}).drop("blocks", "block", "other")
+
+
 def possible_links(part: pa.Table, share: Fraction) -> pa.Table:
     """Links ``node`` - ``to`` between sets that have a rare n-gram in common and may be similar.
 
-    ``part`` has ``gram``, ``doc_id``, ``size`` and ``sketch``.  Only links that
-    join documents not joined before are returned.
+    ``part`` has ``gram``, ``doc_id``, ``size``, ``sketch`` and ``side``.  Only links that
+    join documents not joined before are returned.  If both sides occur, only
+    sets of different sides are compared.
     """
-    gram, doc, size = (np.asarray(part[c]) for c in ("gram", "doc_id", "size"))
+    gram, doc, size, side = (np.asarray(part[c]) for c in ("gram", "doc_id", "size", "side"))
     order = np.lexsort((doc, size, gram))
-    gram, size = gram[order], size[order]
+    gram, size, side = gram[order], size[order], side[order]
+    two_sided = side.min() != side.max()
+    firsts = np.flatnonzero(np.diff(gram, prepend=gram[0] - 1))
+    list_of = np.repeat(np.arange(len(firsts)), np.diff(firsts, append=len(gram)))
     docs, number = np.unique(doc[order], return_inverse=True)
     sketches = np.frombuffer(b"".join(part["sketch"].to_pylist()), np.uint64).reshape(-1, SKETCH // 64)[order]
     groups, links = Union(len(docs)), []
@@ -129,6 +152,8 @@ def possible_links(part: pa.Table, share: Fraction) -> pa.Table:
         near = (gram[later] == gram[active]) & (size[active] * share.denominator >= size[later] * share.numerator)
         active, later = active[near], later[near]
         apart = roots[number[active]] != roots[number[later]]
+        if two_sided:
+            apart &= side[active] != side[later]
         a, b = active[apart], later[apart]
         differ = np.bitwise_count(sketches[a] ^ sketches[b]).sum(axis=1, dtype=np.int64)
         like = differ * (share.numerator + share.denominator) <= (size[a] + size[b]) * (share.denominator - share.numerator)
@@ -136,6 +161,10 @@ def possible_links(part: pa.Table, share: Fraction) -> pa.Table:
         if new:
             links += new
             roots = np.array([groups.root(i) for i in range(len(docs))])
+            # Nothing is left to find among documents that are all joined.
+            of_row = roots[number]
+            open_ = np.minimum.reduceat(of_row, firsts) != np.maximum.reduceat(of_row, firsts)
+            active = active[open_[list_of[active]]]
         step += 1
     pairs = np.array(links, np.int64).reshape(-1, 2)
     return pa.table({"node": docs[pairs[:, 0]], "to": docs[pairs[:, 1]]})
@@ -207,11 +236,7 @@ def links_of(groups: DataFrame, docs: DataFrame, n: int, share: Fraction) -> Dat
     blocks = groups.groupBy("group").agg(F.ceil(F.sum("size") * 2 / CELL).alias("blocks"))
     shared = F.ceil(F.sum("size") / CELL).alias("cells")
     cells = groups.agg(F.coalesce(shared, F.lit(1))).head()[0] * 4
-    dealt = groups.join(stored(blocks, "groups"), "group").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    cell = F.when(F.col("blocks") == 1, F.struct(F.lit(-1).cast("long").alias("group"), F.pmod(F.xxhash64("group"), F.lit(cells)).alias("a"), F.lit(0).cast("long").alias("b")))
-    cell = cell.otherwise(F.struct(F.col("group"), F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b")))
-    dealt = dealt.select("doc_id", cell.alias("cell"), ((F.col("block") > F.col("other")).cast("int")).alias("side"))
+    dealt = in_cells(groups.join(stored(blocks, "groups"), "group"), "group", cells).select("doc_id", "cell", "side")
 
     def sets(texts: pa.Array) -> pa.Array:
         return pa.array([grams.tobytes() for grams in ngram_sets(texts, n)], pa.binary())
@@ -239,22 +264,24 @@ def similar_documents(docs: DataFrame, n: int = 5, similarity: str = "0.8") -> D
     columns are ignored.
     """
     share = Fraction(similarity)
-    sets = stored(summaries(docs, n, share), "ngram-sets")
+    sets = stored(summaries(docs, n, share).withColumn("row", F.monotonically_increasing_id()), "ngram-sets")
     known = sets.where("size > 0 and doc_id is not null")
     # Documents with equal sets are represented by the first of them.
-    classes = stored(known.groupBy("print").agg(F.min("doc_id").alias("first")), "ngram-classes")
-    firsts = known.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    first = [F.min("doc_id").alias("first"), F.min_by("row", "doc_id").alias("row")]
+    classes = stored(known.groupBy("print").agg(*first), "ngram-classes")
+    chosen = classes.groupBy("first").agg(F.min("row").alias("row"))
+    firsts = known.join(stored(chosen.select("row"), "ngram-firsts"), "row", "left_semi")
     firsts = firsts.join(unlike_any(firsts, share), "doc_id", "left_anti")
+    firsts = stored(firsts.select("doc_id", "size", "sketch", "rare"), "ngram-firsts")
     rare = firsts.select("doc_id", "size", "sketch", F.explode("rare").alias("gram"))
-    several = rare.groupBy("gram").count().where("count > 1").select("gram")
-    shared = rare.join(stored(several, "shared-ngrams"), "gram")
+    several = rare.groupBy("gram").count().where("count > 1").select("gram", F.ceil(F.col("count") / BLOCK).alias("blocks"))
     cells = (firsts.agg(F.sum(F.size("rare"))).head()[0] or 0) // ROWS + 1
-    shared = shared.groupBy(F.pmod(F.xxhash64("gram"), F.lit(cells)))
+    shared = in_cells(rare.join(stored(several, "shared-ngrams"), "gram"), "gram", cells).groupBy("cell")
     near = components(stored(shared.applyInArrow(lambda part: possible_links(part, share), "node bigint, to bigint"), "near"))
     near = near.union(near.select("component", "component").distinct())
     groups = stored(firsts.select("doc_id", "size").join(near.select(F.col("node").alias("doc_id"), F.col("component").alias("group")), "doc_id"), "ngram-groups")
     joined = components(stored(links_of(groups, docs, n, share), "similar"))
-    joined = classes.join(joined, classes["first"] == joined["node"], "left").select("print", F.coalesce("component", "first").alias("component"))
+    joined = classes.drop("row").join(joined, classes["first"] == joined["node"], "left").select("print", F.coalesce("component", "first").alias("component"))
     known_component = F.when(F.col("size") > 0, F.col("component")).otherwise(F.col("doc_id"))
     return (
         sets.select("doc_id", "size", F.when(F.col("size") > 0, F.col("print")).alias("print"))
