@@ -30,6 +30,8 @@ SKETCH = 1024
 CELL, ROWS = 3_000_000, 200_000
 #: Documents with the same rare n-gram that are compared as one block.
 BLOCK = 4096
+#: Bits of the filter for wide rows; it has at most one row for each 64 of them.
+FILTER = 1 << 24
 
 
 def ngram_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
@@ -110,6 +112,18 @@ def unlike_any(sets: DataFrame, share: Fraction) -> DataFrame:
     return stored(own.join(sets.select("doc_id", "size"), "doc_id").where(too_many).select("doc_id"), "unlike")
 
 
+def maybe_in(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose ``doc_id`` may be among ``ids``: all that are, and few others.
+
+    This keeps most wide rows out of the shuffle of a join.  The filter has a
+    bounded size: with very many ids more rows pass, but none is missed.
+    """
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER))
+    word, place = F.floor(bit / 64).alias("word"), (bit % 64).cast("int")
+    bits = ids.groupBy(word).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), place)).alias("bits"))
+    return rows.withColumn("word", word).join(F.broadcast(bits), "word").where(F.getbit("bits", place) == 1).drop("word", "bits")
+
+
 def in_cells(rows: DataFrame, group: str, cells: int) -> DataFrame:
     """Add ``cell`` and ``side`` to rows, by the number of ``blocks`` that their ``group`` takes.
 
@@ -247,7 +261,7 @@ def links_of(groups: DataFrame, docs: DataFrame, n: int, share: Fraction) -> Dat
         pairs = np.array(found, np.int64).reshape(-1, 2)
         return pa.table({"node": ids[pairs[:, 0]], "to": ids[pairs[:, 1]]})
 
-    in_groups = docs.select("doc_id", "text").join(groups.select("doc_id"), "doc_id", "left_semi")
+    in_groups = maybe_in(docs.select("doc_id", "text"), groups).join(groups.select("doc_id"), "doc_id", "left_semi")
     grams = in_groups.select("doc_id", F.arrow_udf(sets, "binary")("text").alias("grams"))
     return dealt.join(grams, "doc_id").groupBy("cell").applyInArrow(search_cell, "node bigint, to bigint")
 
@@ -270,9 +284,11 @@ def similar_documents(docs: DataFrame, n: int = 5, similarity: str = "0.8") -> D
     first = [F.min("doc_id").alias("first"), F.min_by("row", "doc_id").alias("row")]
     classes = stored(known.groupBy("print").agg(*first), "ngram-classes")
     chosen = classes.groupBy("first").agg(F.min("row").alias("row"))
-    firsts = known.join(stored(chosen.select("row"), "ngram-firsts"), "row", "left_semi")
-    firsts = firsts.join(unlike_any(firsts, share), "doc_id", "left_anti")
-    firsts = stored(firsts.select("doc_id", "size", "sketch", "rare"), "ngram-firsts")
+    chosen = stored(chosen.select("row", F.col("first").alias("doc_id")), "ngram-firsts")
+    unlike = unlike_any(known.join(chosen.select("row"), "row", "left_semi"), share)
+    left = stored(chosen.join(unlike, "doc_id", "left_anti"), "ngram-firsts")
+    firsts = maybe_in(known.select("row", "doc_id", "size", "sketch", "rare"), left)
+    firsts = stored(firsts.join(left.select("row"), "row", "left_semi").drop("row"), "ngram-firsts")
     rare = firsts.select("doc_id", "size", "sketch", F.explode("rare").alias("gram"))
     several = rare.groupBy("gram").count().where("count > 1").select("gram", F.ceil(F.col("count") / BLOCK).alias("blocks"))
     cells = (firsts.agg(F.sum(F.size("rare"))).head()[0] or 0) // ROWS + 1
