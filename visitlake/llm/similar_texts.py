@@ -289,10 +289,12 @@ def similar_documents(docs: DataFrame, n: int = 5, similarity: str = "0.8") -> D
     left = stored(chosen.join(unlike, "doc_id", "left_anti"), "ngram-firsts")
     firsts = maybe_in(known.select("row", "doc_id", "size", "sketch", "rare"), left)
     firsts = stored(firsts.join(left.select("row"), "row", "left_semi").drop("row"), "ngram-firsts")
-    rare = firsts.select("doc_id", "size", "sketch", F.explode("rare").alias("gram"))
+    rare = firsts.select("doc_id", "size", F.explode("rare").alias("gram"))
     several = rare.groupBy("gram").count().where("count > 1").select("gram", F.ceil(F.col("count") / BLOCK).alias("blocks"))
     cells = (firsts.agg(F.sum(F.size("rare"))).head()[0] or 0) // ROWS + 1
-    shared = in_cells(rare.join(stored(several, "shared-ngrams"), "gram"), "gram", cells).groupBy("cell")
+    # The sketches come last, so that only n-grams held by several documents carry them.
+    shared = rare.join(stored(several, "shared-ngrams"), "gram").join(firsts.select("doc_id", "sketch"), "doc_id")
+    shared = in_cells(shared, "gram", cells).groupBy("cell")
     near = components(stored(shared.applyInArrow(lambda part: possible_links(part, share), "node bigint, to bigint"), "near"))
     near = near.union(near.select("component", "component").distinct())
     groups = stored(firsts.select("doc_id", "size").join(near.select(F.col("node").alias("doc_id"), F.col("component").alias("group")), "doc_id"), "ngram-groups")
