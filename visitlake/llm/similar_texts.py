@@ -116,7 +116,8 @@ def maybe_in(rows: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows whose ``doc_id`` may be among ``ids``: all that are, and few others.
 
     This keeps most wide rows out of the shuffle of a join.  The filter has a
-    bounded size: with very many ids more rows pass, but none is missed.
+    bounded size: with very many ids more rows pass, but none is missed.  Follow
+    it by an inner join: Spark would move a semi join before the filter.
     """
     bit = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER))
     word, place = F.floor(bit / 64).alias("word"), (bit % 64).cast("int")
@@ -261,7 +262,7 @@ def links_of(groups: DataFrame, docs: DataFrame, n: int, share: Fraction) -> Dat
         pairs = np.array(found, np.int64).reshape(-1, 2)
         return pa.table({"node": ids[pairs[:, 0]], "to": ids[pairs[:, 1]]})
 
-    in_groups = maybe_in(docs.select("doc_id", "text"), groups).join(groups.select("doc_id"), "doc_id", "left_semi")
+    in_groups = maybe_in(docs.select("doc_id", "text"), groups).join(groups.select("doc_id"), "doc_id")
     grams = in_groups.select("doc_id", F.arrow_udf(sets, "binary")("text").alias("grams"))
     return dealt.join(grams, "doc_id").groupBy("cell").applyInArrow(search_cell, "node bigint, to bigint")
 
@@ -288,7 +289,7 @@ def similar_documents(docs: DataFrame, n: int = 5, similarity: str = "0.8") -> D
     unlike = unlike_any(known.join(chosen.select("row"), "row", "left_semi"), share)
     left = stored(chosen.join(unlike, "doc_id", "left_anti"), "ngram-firsts")
     firsts = maybe_in(known.select("row", "doc_id", "size", "sketch", "rare"), left)
-    firsts = stored(firsts.join(left.select("row"), "row", "left_semi").drop("row"), "ngram-firsts")
+    firsts = stored(firsts.join(left.select("row"), "row").drop("row"), "ngram-firsts")
     rare = firsts.select("doc_id", "size", F.explode("rare").alias("gram"))
     several = rare.groupBy("gram").count().where("count > 1").select("gram", F.ceil(F.col("count") / BLOCK).alias("blocks"))
     cells = (firsts.agg(F.sum(F.size("rare"))).head()[0] or 0) // ROWS + 1
