@@ -8,6 +8,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -207,6 +208,29 @@ def test_short_shared_passages_leave_later_documents(spark):
     assert {r["doc_id"]: (r["remaining"]["text"].rstrip("\n"), *r["remaining"][1:]) for r in found} == expected
 
 
+def test_chunks_are_cut_alike_wherever_they_stand():
+    passage = "\n".join(prose(8000 + i, 9) for i in range(40))
+    alone, moved = line_chunks.lines(pa.array([passage, f"{prose(1, 9)}\n{prose(2, 5)}\n{passage}\n{prose(3, 9)}"]))
+    shared = {*alone.chunks.tolist()} & {*moved.chunks.tolist()}
+    assert len(alone.chunks) > 5 and len(shared) >= len(alone.chunks) - 2
+    for text in (alone, moved):
+        assert text.cuts[0] == 0 and text.cuts[-1] == len(text.pairs) == len(text.ends) - 1
+
+
+def test_removed_lines_still_stand_in_an_earlier_text(spark):
+    draw = random.Random(6)
+    rows = [(i, "\n".join(draw.choice("ABCDEFGH") for _ in range(draw.randint(0, 9)))) for i in range(60)]
+    rows = [(-3, "A,B"), (-2, "A,B,C"), (-1, "x,B,C,y"), *rows]
+    rows = [(i, text.replace(",", "\n")) for i, text in rows]
+    found = {r["doc_id"]: r["remaining"] for r in line_chunks.with_remaining(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert [found[i]["text"].split("\n") for i in (-3, -2, -1)] == [["A", "B"], ["C"], ["x", "y"]]
+    standing: set = set()
+    for i, text in rows:
+        kept = {*found[i]["text"].split("\n")}
+        assert {*text.split("\n")} <= standing | kept
+        standing |= kept
+
+
 def test_pipeline_leaves_no_scraps_of_copies(spark):
     copied = ["\n".join(prose(7000 + 10 * i + k, 9) for k in range(10)) for i in range(20)]
     rows = [(i, copied[i % 20], "en", "a", None) for i in range(40)]
