@@ -131,7 +131,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     # Equal hashes may still hide different lines: such stretches are left alone.
     read = F.arrow_udf(stretches, "array<struct<key: bigint, bytes: binary>>").asNondeterministic()
-    held = docs.select("doc_id", "text").join(marks.groupBy("doc_id").agg(F.collect_set("key").alias("wanted")), "doc_id")
+    # The marks grow with the documents, so they are never sent whole to every executor.
+    wanted = marks.groupBy("doc_id").agg(F.collect_set("key").alias("wanted"))
+    held = docs.select("doc_id", "text").join(wanted.hint("merge"), "doc_id")
     copies = held.select(F.inline(read("text", "wanted"))).distinct()
     alike = copies.groupBy("key").count().where("count = 1").select("key")
 
@@ -157,7 +159,7 @@ def with_remaining(docs: DataFrame, text: str = "text") -> DataFrame:
     found = repeated_lines(docs.select("doc_id", "text").where("doc_id is not null"))
     names = {name: f"_{name}" for name in ("chunks", "pairs", "first")}
     cut = F.arrow_udf(remaining, "struct<text: string, n_lines: bigint, n_removed: bigint>").asNondeterministic()
-    return docs.join(found.withColumnsRenamed(names), "doc_id", "left").withColumn("remaining", cut("text", *names.values())).drop(*names.values())
+    return docs.join(found.withColumnsRenamed(names).hint("merge"), "doc_id", "left").withColumn("remaining", cut("text", *names.values())).drop(*names.values())
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
