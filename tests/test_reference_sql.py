@@ -8,9 +8,9 @@ import pytest
 
 from compare import diff, duckdb_rows, spark_rows
 from datasets import data_dir
-from visitlake.plans import cleaning, files, places, reports, star
+from visitlake.plans import cleaning, files, insights, places, reports, star
 
-MODULES = (cleaning, files, places, reports, star)
+MODULES = (cleaning, files, insights, places, reports, star)
 
 
 def job_pairs():
