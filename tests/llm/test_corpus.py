@@ -24,6 +24,7 @@ from visitlake.llm import (
     similar_texts,
     token_counts,
     toxicity,
+    wordhash,
 )
 from visitlake.llm.suffixes import suffix_array
 
@@ -170,6 +171,30 @@ def test_repeated_strings_are_removed(docs, texts, empty):
     assert repeated_text.with_removed(empty).count() == 0
 
 
+def test_texts_around_a_frequent_word_are_dealt_apart(spark, monkeypatch):
+    draw = np.random.default_rng(5)
+    # The word that comes before all others stands in every text.
+    hashes = wordhash.mixed(np.frombuffer(b"".join(b"word%04d" % k for k in range(10_000)), "<u8").astype(np.uint64))
+    word = "word%04d" % int(np.argmin(hashes))
+    around = ["".join(chr(97 + c) for c in draw.integers(0, 26, 80)) for _ in range(600)]
+    texts = [a[:40] + word + a[40:] for a in around]
+    # Copies of the text before the word, after it, and on both sides.
+    texts += [texts[1][:60] + around[2], around[3] + texts[4][35:], around[5] + texts[6][20:75] + around[7]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    monkeypatch.setattr(repeated_text, "SHARE", 16_384)
+    sizes = {}
+    for row in repeated_text.dealt(docs).collect():
+        sizes[row.share] = sizes.get(row.share, 0) + int.from_bytes(row.text[:8], "little")
+    assert max(sizes.values()) < 2 * 16_384
+
+    found, seen = by_id(repeated_text.with_removed(docs)), set()
+    for i, text in enumerate(texts):
+        strings = [text[k : k + 50] for k in range(len(text) - 49)]
+        assert found[i]["n_removed"] == len({b for k, s in enumerate(strings) if s in seen for b in range(k, k + 50)})
+        seen |= {*strings}
+    assert sum(row["n_removed"] > 0 for row in found.values()) >= 3
+
+
 def test_suffixes_are_in_order():
     draw = np.random.default_rng(3)
     for n in (1, 2, 40, 300):

@@ -4,7 +4,9 @@ All strings of a fixed length that occur in more than one document are found
 through suffix arrays.  No task could sort the suffixes of a whole corpus, so
 texts are first cut into pieces that overlap: the strings of a piece share
 their least eight-byte word, by hash.  Equal strings have the same
-least word, so pieces can be dealt by it and each share sorted apart.
+least word, so pieces can be dealt by it and each share sorted apart.  The
+pieces of a frequent word would outgrow a share as the corpus grows, so they
+are dealt by more of the text around it.
 """
 
 from __future__ import annotations
@@ -26,6 +28,12 @@ LENGTH, WORD = 50, 8
 LEVEL = 6
 #: Text that a task gathers before it deals out the pieces, and pieces that a task sorts, in bytes.
 GATHERED, SHARE = 12 << 20, 16 << 20
+#: Pieces that are sorted at once, in bytes; sorting takes many times their memory.
+SORTED = 2 << 20
+#: Text in which frequent words are sought, in bytes, and the part of a share that the pieces of one word may fill.
+SAMPLE, PART = 16 << 20, 1 / 4
+#: Bytes before or after its least word that every string holds at least.
+SIDE = (LENGTH - WORD) // 2
 
 COLUMNS = ("doc_id", "place", "count", "anchor", "text")
 PIECES = "share bigint, " + ", ".join(f"`{c}` binary" for c in COLUMNS)
@@ -63,8 +71,51 @@ def equal_bytes(data: np.ndarray, a: np.ndarray, b: np.ndarray, sizes: np.ndarra
     return np.add.reduceat(differ, np.cumsum(sizes) - sizes, dtype=np.int64) == 0 if len(sizes) else np.empty(0, bool)
 
 
-def deal(shares: int):
-    """A task that cuts documents into pieces and packs them by share.
+def cut_frequent(data: np.ndarray, pieces: tuple[np.ndarray, ...], often: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The pieces, those of frequent words cut in two and dealt by the text before and after the word.
+
+    A string with ``SIDE`` bytes before its least word goes by these and the word,
+    any other by the word and the bytes that follow.  So equal strings stay together.
+    """
+    begins, counts, anchors, hashes = pieces
+    frequent = np.isin(hashes, often)
+    if not frequent.any():
+        return pieces
+    rest = [column[~frequent] for column in pieces]
+    begins, counts, anchors = begins[frequent], counts[frequent], anchors[frequent]
+    before = np.clip(anchors - SIDE + 1 - begins, 0, counts)
+    values = BYTE_VALUES[data]
+    for start, count, left, right in ((begins, before, SIDE, WORD), (begins + before, counts - before, 0, WORD + SIDE)):
+        some = count > 0
+        at = anchors[some]
+        for k, column in enumerate((start[some], count[some], at, stretch_hashes(values, at - left, at + right))):
+            rest[k] = np.concatenate([rest[k], column])
+    return tuple(rest)
+
+
+def word_sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes that the pieces of each word have, by the word's hash."""
+    for batch in batches:
+        for _, data, offsets in text_blocks(batch.column(0)):
+            _, counts, _, hashes = cut(data, offsets)
+            words, which = np.unique(hashes, return_inverse=True)
+            sizes = np.bincount(which, counts + LENGTH - 1, len(words))
+            yield pa.record_batch([pa.array(words.astype(np.int64)), pa.array(sizes.astype(np.int64))], ["word", "size"])
+
+
+def frequent_words(docs: DataFrame, size: int) -> np.ndarray:
+    """Hashes of the words whose pieces would fill much of a share, judged by a sample of ``docs``.
+
+    The sample only decides how pieces are dealt; what is found doesn't depend on it.
+    """
+    part = min(1.0, SAMPLE / max(size, 1))
+    sampled = docs.select("text") if part == 1 else docs.select("text").sample(part, seed=1)
+    sizes = sampled.mapInArrow(word_sizes, "word bigint, size bigint").groupBy("word").agg(F.sum("size").alias("size"))
+    return np.array([row.word for row in sizes.where(F.col("size") > SHARE * PART * part).collect()], np.uint64)
+
+
+def deal(shares: int, often: np.ndarray):
+    """A task that cuts documents into pieces and packs them by share; ``often`` has the frequent words.
 
     Of equal pieces in a block of texts only those of the first document are
     dealt; the others are known to repeat it, and are reported as share -1.  So a
@@ -90,7 +141,7 @@ def deal(shares: int):
         for batch in batches:
             ids = np.asarray(batch.column(0))
             for row, data, offsets in text_blocks(batch.column(1)):
-                begins, counts, anchors, hashes = cut(data, offsets)
+                begins, counts, anchors, hashes = cut_frequent(data, cut(data, offsets), often)
                 of_text = np.searchsorted(offsets, begins, "right") - 1
                 docs, sizes = ids[row + of_text], counts + LENGTH - 1
                 share = (mixed(hashes.astype(np.uint64)) % np.uint64(shares)).astype(np.int64)
@@ -149,9 +200,8 @@ def sort_share(part: pa.Table) -> pa.Table:
     # string's other bytes in common, on one side at least.
     sizes = counts + LENGTH - 1
     ends = np.cumsum(sizes)
-    side = (LENGTH - WORD) // 2
     shared = np.zeros(len(docs), bool)
-    for before, after in ((side, WORD), (0, WORD + side)):
+    for before, after in ((SIDE, WORD), (0, WORD + SIDE)):
         whole = np.flatnonzero((anchors >= before) & (anchors + after <= sizes))
         keys = np.empty(len(whole), np.uint64)
         for k in range(0, len(whole), 16_384):  # a few at a time, to hash short stretches of text
@@ -162,19 +212,28 @@ def sort_share(part: pa.Table) -> pa.Table:
         _, group, members = np.unique(keys, return_inverse=True, return_counts=True)
         shared[whole[members[group] > 1]] = True
     left = np.flatnonzero(shared)
+    if not len(left):
+        return pa.table({"doc_id": pa.array([], pa.int64()), "start": pa.array([], pa.int64()), "end": pa.array([], pa.int64())})
+
+    # Pieces with the same least word are sorted together, a few words at a time.
+    least = np.ndarray(len(text) - WORD + 1, "<u8", text, strides=(1,))[(ends - sizes + anchors)[left]].astype(np.uint64)
+    turn = mixed(least) % np.uint64(sizes[left].sum() // SORTED + 1)
+    turns = (left[turn == k] for k in np.unique(turn))
+    return pa.concat_tables(sort_pieces(text, ends[some], docs[some], places[some], counts[some]) for some in turns)
+
 
+def sort_pieces(text: np.ndarray, ends: np.ndarray, docs: np.ndarray, places: np.ndarray, counts: np.ndarray) -> pa.Table:
+    """The ranges of documents that repeat an earlier one, from pieces of ``text`` with the given ends and ``counts`` strings."""
     # Equal pieces are sorted once.
     numbers: dict[bytes, int] = {}
-    raw = text.tobytes()
-    distinct = np.array([numbers.setdefault(raw[b - s : b], len(numbers)) for b, s in zip(ends[left].tolist(), sizes[left].tolist(), strict=True)], np.int64)
-    if not len(distinct):
-        return pa.table({"doc_id": pa.array([], pa.int64()), "start": pa.array([], pa.int64()), "end": pa.array([], pa.int64())})
+    sizes = counts + LENGTH - 1
+    distinct = np.array([numbers.setdefault(text[b - s : b].tobytes(), len(numbers)) for b, s in zip(ends.tolist(), sizes.tolist(), strict=True)], np.int64)
     joined = np.frombuffer(b"".join(numbers), np.uint8)
     lengths = np.array([len(t) for t in numbers])
     strings = lengths - LENGTH + 1
     starts = np.cumsum(lengths) - lengths
     first_doc = np.full(len(numbers), np.iinfo(np.int64).max)
-    np.minimum.at(first_doc, distinct, docs[left])
+    np.minimum.at(first_doc, distinct, docs)
 
     # Of every string, the first document that has it: neighbours in the suffix
     # array with enough bytes in common are the same string.
@@ -188,21 +247,24 @@ def sort_share(part: pa.Table) -> pa.Table:
     first_of_string = np.empty(strings.sum(), np.int64)
     first_of_string[string_of[order]] = least[group]
 
-    counts = counts[left]
     which = spread((np.cumsum(strings) - strings)[distinct], counts)
-    return ranges(docs[left], places[left], first_of_string[which] < np.repeat(docs[left], counts), counts)
+    return ranges(docs, places, first_of_string[which] < np.repeat(docs, counts), counts)
 
 
-def repeated_ranges(docs: DataFrame) -> DataFrame:
-    """Byte ranges of each document that an earlier one holds too: ``doc_id``, ``start``, ``end``; they may overlap."""
+def dealt(docs: DataFrame) -> DataFrame:
+    """The packed pieces of all texts by share, none of which grows with the corpus."""
     spark = docs.sparkSession
     size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).head()[0]
     # Pieces overlap: together they are about 3.5 times as long as the texts.
     shares = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size * 7 // 2 // SHARE + 1)
-    pieces = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(deal(shares), PIECES)
+    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(deal(shares, frequent_words(docs, size)), PIECES)
+
+
+def repeated_ranges(docs: DataFrame) -> DataFrame:
+    """Byte ranges of each document that an earlier one holds too: ``doc_id``, ``start``, ``end``; they may overlap."""
     # What a task knows to be repeated needs no sorting together.
     local = F.when(F.col("share") < 0, F.monotonically_increasing_id()).otherwise(0)
-    return pieces.groupBy("share", local.alias("part")).applyInArrow(sort_share, FOUND)
+    return dealt(docs).groupBy("share", local.alias("part")).applyInArrow(sort_share, FOUND)
 
 
 def with_removed(docs: DataFrame) -> DataFrame:
