@@ -9,6 +9,7 @@ from visitlake.plans.erasure import erase_visitors
 from visitlake.plans.reports import report_by_natural_keys
 from visitlake.plans.star import period_dimension_of, visitor_dimension_of
 from visitlake.plans.warehouse import FACTS, read_fact, start_warehouse
+from visitlake.sources.erasure import rows_left
 from visitlake.sources.raw_zone import read_raw, to_raw_rows, write_raw
 from visitlake.sources.sinks import read_report_csv
 from visitlake.streaming.report_refresh import clean_feed_rows
@@ -60,3 +61,11 @@ def test_visitors_are_erased_everywhere(spark, scratch):
 
     again = erase_visitors(spark, raw, warehouse, report, ["7"])
     assert again.agg({"erased": "sum"}).head()[0] == 0 and digests(raw) == after
+
+
+def test_kept_rows_are_not_shuffled(spark, scratch):
+    spark.range(10).selectExpr("id", "concat('f', id % 3) AS _folder", "id < 5 AS _gone").write.parquet(f"{scratch}/marked")
+    kept = rows_left(spark.read.parquet(f"{scratch}/marked"), ["f0", "f1"])
+    assert sorted(r.id for r in kept.collect()) == [6, 7, 9]
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan

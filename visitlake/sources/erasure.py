@@ -29,6 +29,12 @@ def of_visitors(visitor_ids: Sequence[str]) -> Column:
     return F.coalesce(written.isin(list(visitor_ids)), F.lit(False)) | F.coalesce(broken, F.lit(False))
 
 
+def rows_left(marked: DataFrame, folders: Sequence[str]) -> DataFrame:
+    """The rows to keep of the given folders; the few folders go to the rows, which stay where they are."""
+    names = marked.sparkSession.createDataFrame([(f,) for f in folders], "_folder string")
+    return marked.where(~F.col("_gone")).join(F.broadcast(names), "_folder", "left_semi").drop("_folder", "_gone")
+
+
 def remove_rows(table: DataFrame, root: str, gone: Column, partitions: Sequence[str] = ()) -> None:
     """Remove the rows where ``gone`` holds from the table stored at ``root``.
 
@@ -42,10 +48,8 @@ def remove_rows(table: DataFrame, root: str, gone: Column, partitions: Sequence[
     folders = held.select("_folder", decoded_path("_folder").alias("path"), "kept").collect()
     if not folders:
         return
-    names = spark.createDataFrame([(f["_folder"],) for f in folders], "_folder string")
     staged = work_dir(spark, "kept-rows")
-    kept = marked.where(~F.col("_gone")).join(names, "_folder", "left_semi").drop("_folder", "_gone")
-    kept.write.parquet(staged)
+    rows_left(marked, [f["_folder"] for f in folders]).write.parquet(staged)
     rows = spark.read.schema(table.schema).parquet(staged)
     if not partitions:
         rows.write.mode("overwrite").parquet(root)
