@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from visitlake.plans import pipeline
 from visitlake.plans.files import landing_schema_drift
 from visitlake.sources.compaction import compact_raw_zone
-from visitlake.sources.ingest import append_files, ingest_once, read_drop_folders, reload_corrected, replay_ingested
+from visitlake.sources.ingest import append_files, ingest_once, read_drop_folders, reload_corrected, replay_ingested, stream_drop_folders
 from visitlake.sources.landing import parse_lines
 from visitlake.sources.raw_zone import read_raw, to_raw_rows, write_raw
 
@@ -46,6 +46,12 @@ def make_drop(root):
     write(f"{root}/searches", "s-1-0240305.json", S1)
 
 
+def test_stream_leaves_lines_undecoded(spark, scratch):
+    make_drop(f"{scratch}/drop")
+    # Each use of a micro-batch computes all its columns.
+    assert stream_drop_folders(spark, f"{scratch}/drop").columns == ["feed", "source_file", "line"]
+
+
 def test_ingest_once_and_rerun(spark, scratch):
     drop, raw, ck = f"{scratch}/drop", f"{scratch}/raw", f"{scratch}/ck"
     make_drop(drop)
